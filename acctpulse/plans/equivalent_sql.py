@@ -741,3 +741,72 @@ FROM (SELECT log_id,
 
 STREAMING_MONTHLY_CONSUMPTION_SQL = MONTHLY_CONSUMPTION_SQL
 HEALTH_SCORING_RUN_SQL = ACCOUNT_HEALTH_MONTHLY_SQL
+
+
+# -- score variants -------------------------------------------------------------------
+def _variant(trend_cte: str, join: str) -> str:
+    """The shared CTEs with the trend dimension taken from ``trend_cte``."""
+    chain = CHAIN.replace("dimension_scores AS (", trend_cte.strip() + ",\ndimension_scores AS (", 1)
+    return chain.replace("LEFT JOIN engagement_trend e ON b.account_id = e.account_id", join, 1)
+
+
+_DAILY_TREND_DIM = f"""
+daily_trend_dim AS (
+  SELECT t.account_id,
+         CASE WHEN s.anomaly_flag THEN {r2('t.raw * 0.5')} ELSE t.raw END AS trend_score,
+         coalesce(s.anomaly_flag, false) AS anomaly_flag
+  FROM (SELECT account_id,
+               CASE WHEN avg_per_row = 0 THEN 50.0 ELSE {band('slope_per_day / avg_per_row')} END AS raw
+        FROM (SELECT account_id,
+                     CASE WHEN n < 7 THEN 0.0 ELSE coalesce({slope('n', 'sx', 'sy', 'sxy', 'sxx')}, 0.0) END AS slope_per_day,
+                     CAST(sy AS DOUBLE) / CAST(n AS DOUBLE) AS avg_per_row
+              FROM (SELECT account_id, count(*) AS n, sum(x) AS sx, sum(x * x) AS sxx,
+                           CAST(sum(y) AS DECIMAL(30,2)) AS sy, CAST(sum(y * x) AS DECIMAL(30,2)) AS sxy
+                    FROM (SELECT account_id, CAST(date_diff('day', {P0}, date) AS BIGINT) AS x,
+                                 CAST(compute_credits_consumed AS DECIMAL(30,2)) AS y FROM clean_usage)
+                    GROUP BY account_id))) t
+  LEFT JOIN spike_drop_flag s ON t.account_id = s.account_id
+)
+"""
+
+_TRAILING_TREND_DIM = f"""
+trailing_points AS (
+  SELECT account_id, date, CAST(sum(compute_credits_consumed) AS DECIMAL(30,2)) AS y,
+         CAST(date_diff('day', {P0}, date) AS BIGINT) AS x
+  FROM clean_usage GROUP BY account_id, date
+),
+trailing_band AS (
+  SELECT account_id, month_start,
+         {band("CASE WHEN slope_per_day IS NOT NULL AND avg_daily <> 0 THEN (slope_per_day * 30.0) / avg_daily END")} AS raw
+  FROM (SELECT account_id, month_start, {slope('n', 'sx', 'sy', 'sxy', 'sxx')} AS slope_per_day,
+               CAST(sy AS DOUBLE) / CAST(n AS DOUBLE) AS avg_daily
+        FROM (SELECT p.account_id, m.month_start, count(*) AS n, sum(p.x) AS sx, sum(p.x * p.x) AS sxx,
+                     CAST(sum(p.y) AS DECIMAL(30,2)) AS sy, CAST(sum(p.y * p.x) AS DECIMAL(30,2)) AS sxy
+              FROM trailing_points p
+              JOIN months m ON p.date BETWEEN last_day(m.month_start) - 119 AND last_day(m.month_start)
+              GROUP BY p.account_id, m.month_start))
+),
+trailing_dim AS (
+  SELECT a.account_id, a.month_start,
+         CASE WHEN coalesce(s.anomaly_flag, false) THEN {r2('coalesce(t.raw, 50.0) * 0.5')} ELSE coalesce(t.raw, 50.0) END AS trend_score,
+         coalesce(s.anomaly_flag, false) AS anomaly_flag
+  FROM active_contracts a
+  LEFT JOIN trailing_band t ON a.account_id = t.account_id AND a.month_start = t.month_start
+  LEFT JOIN spike_drop_flag s ON a.account_id = s.account_id
+)
+"""
+
+ACCOUNT_HEALTH_DAILY_TREND_SQL = (
+    "WITH "
+    + _variant(_DAILY_TREND_DIM, "LEFT JOIN daily_trend_dim e ON b.account_id = e.account_id").strip()
+    + "\nSELECT * FROM account_health_monthly\n"
+)
+
+ACCOUNT_HEALTH_POINT_IN_TIME_SQL = (
+    "WITH "
+    + _variant(
+        _TRAILING_TREND_DIM,
+        "LEFT JOIN trailing_dim e ON b.account_id = e.account_id AND b.month_start = e.month_start",
+    ).strip()
+    + "\nSELECT * FROM account_health_monthly\n"
+)

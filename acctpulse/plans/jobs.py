@@ -336,3 +336,13 @@ def health_scoring_run(spark: SparkSession, root: str) -> DataFrame:
     return runs.health_scoring_run(
         Sources(spark, root), out + "/tables", override=True, export_dir=out + "/exports"
     )
+
+
+# -- incremental ------------------------------------------------------------------
+def usage_log_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the usage table, as one delivery, into a fresh current-usage table."""
+    from ..streaming import UsageTable
+
+    table = UsageTable(spark, shared_dir(spark, "acctpulse", "usage_current", fresh=True))
+    table.merge(Sources(spark, root)["usage_logs"], batch_id=0)
+    return table.current()

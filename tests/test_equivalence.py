@@ -68,6 +68,11 @@ PAIRS = {
     "action_queue": sql.ACTION_QUEUE_SQL,
     "status_transitions": sql.STATUS_TRANSITIONS_SQL,
     "renewal_precision": sql.RENEWAL_PRECISION_SQL,
+    "account_health_daily_trend": sql.ACCOUNT_HEALTH_DAILY_TREND_SQL,
+    "account_health_point_in_time": sql.ACCOUNT_HEALTH_POINT_IN_TIME_SQL,
+    "load_sources": sql.LOAD_SOURCES_SQL,
+    "usage_log_upsert": sql.USAGE_LOG_UPSERT_SQL,
+    "health_scoring_run": sql.HEALTH_SCORING_RUN_SQL,
 }
 
 
