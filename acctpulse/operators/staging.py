@@ -99,7 +99,7 @@ def daily_usage(usage: DataFrame, accounts: DataFrame | None, cfg: HealthConfig
 
     Columns: ``credits`` (exact sum), ``rows`` (row count, repeats included) and
     ``max_credit`` (largest single row). With ``cfg`` only in-period rows are kept;
-    with ``accounts`` only known account ids (the semi join runs after the
+    with ``accounts`` only known account ids (the lookup runs after the
     aggregation, so a hot account reaches it as one row per day).
     """
     src = usage.where(F.col("account_id").isNotNull())
@@ -111,15 +111,25 @@ def daily_usage(usage: DataFrame, accounts: DataFrame | None, cfg: HealthConfig
         F.max("compute_credits_consumed").alias("max_credit"),
     )
     if accounts is not None:
-        known = accounts.select("account_id").where(F.col("account_id").isNotNull())
-        daily = daily.join(known, "account_id", "left_semi")
+        # An inner join with the distinct ids keeps the lookup after the aggregation;
+        # Catalyst would push a semi join below it, onto the raw rows.
+        known = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
+        daily = daily.join(known, "account_id", "inner")
     return daily
 
 
 def monthly_consumption_from_daily(daily: DataFrame) -> DataFrame:
-    return daily.groupBy("account_id", month_start("date").alias("month_start")).agg(
-        F.sum("credits").cast(AMOUNT).alias("actual_credits_consumed"),
-        F.count(F.lit(1)).cast("long").alias("active_days"),
+    # The explicit not-NULL month keeps this plan identical wherever it is used
+    # (joins would otherwise infer the filter on some branches only), so Spark can
+    # reuse one usage exchange for all of them.
+    m = month_start("date")
+    return (
+        daily.where(m.isNotNull())
+        .groupBy("account_id", m.alias("month_start"))
+        .agg(
+            F.sum("credits").cast(AMOUNT).alias("actual_credits_consumed"),
+            F.count(F.lit(1)).cast("long").alias("active_days"),
+        )
     )
 
 
