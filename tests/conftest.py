@@ -19,8 +19,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from acctpulse.sources import SOURCE_NAMES  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     base = os.environ.get("TEST_DATA_DIR")
@@ -58,6 +56,8 @@ def spark():
 def duck(folder: str):
     import duckdb
 
+    from acctpulse.sources import SOURCE_NAMES
+
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SOURCE_NAMES:
