@@ -402,3 +402,109 @@ def test_orphans_are_flagged_only_when_all_are_tolerated(spark):
     assert status([("L1", "A", "2025-02-01", 1)]) == ("PASS", 0)
     assert status([("L1", "GHOST_1", "2025-02-01", 1), ("L2", "GHOST_2", "2026-02-01", 1)]) == ("FLAGGED", 2)
     assert status([("L1", "GHOST_1", "2025-02-01", 1), ("L2", "UNKNOWN_2", "2025-02-01", 1)]) == ("FAIL", 1)
+
+
+# -- documented decisions where the sources disagree -------------------------------
+
+
+def scored_chain(spark, cfg, usage_rows, accounts=("A",), **tables):
+    c = fr.contracts(spark, [year_contract(a, cid=f"C_{a}") for a in accounts])
+    src = Sources(spark, "unused")
+    base = {
+        "accounts": fr.accounts(spark, list(accounts)),
+        "contracts": c,
+        "usage_logs": fr.usage(spark, usage_rows),
+        "health_snapshots": fr.empty(spark, "health_snapshots"),
+        "csm_reps": fr.frame(spark, "csm_reps", [("CSM_1", "Rep One", "EMEA", "Enterprise")]),
+    }
+    base.update(tables)
+    for name, df in base.items():
+        src.override(name, df)
+    return ScoreChain(src, cfg)
+
+
+@pytest.mark.parametrize("method", ["monthly", "daily", "trailing"])
+def test_no_usage_at_all_gives_a_trend_of_fifty_for_every_method(spark, method):
+    ch = scored_chain(spark, CFG.with_(trend_method=method), [], accounts=("A",))
+    got = {r["trend_score"] for r in ch.account_health_monthly.collect()}
+    assert got == {50.0}
+
+
+def test_daily_trend_under_seven_rows_is_flat(spark):
+    rows = [(f"L{i}", "A", f"2025-0{i + 1}-01", 10 * (i + 1)) for i in range(6)]
+    ch = scored_chain(spark, CFG.with_(trend_method="daily"), rows)
+    (row,) = ch.daily_trend.collect()
+    assert row["slope_per_day"] == 0.0
+    assert {r["trend_score"] for r in ch.account_health_monthly.collect()} == {50.0}
+
+
+def test_sparse_accounts_get_no_forest_flag_and_no_penalty(spark):
+    # 30 regular accounts with a year of steady usage, one with only three rows.
+    ids = [f"R{i:02d}" for i in range(30)] + ["SPARSE"]
+    rows = [(f"L{a}{m}", a, f"2025-{m:02d}-05", 100 + (i % 7)) for i, a in enumerate(ids[:-1]) for m in range(1, 13)]
+    rows += [("S1", "SPARSE", "2025-01-05", 10), ("S2", "SPARSE", "2025-06-05", 20), ("S3", "SPARSE", "2025-12-05", 40)]
+    ch = scored_chain(spark, CFG.with_(anomaly_method="forest", n_trees=10), rows, accounts=ids)
+    got = ch.account_health_monthly.where("account_id = 'SPARSE'").select("anomaly_flag", "trend_score").distinct().collect()
+    assert [(r["anomaly_flag"], r["trend_score"]) for r in got] == [(False, 100.0)]
+
+
+def test_unknown_rep_is_left_out_of_the_rollup(spark):
+    acc = fr.frame(spark, "accounts", [("A", "Company A", "Software", "CSM_1"), ("B", "Company B", "Software", "CSM_404")])
+    c = fr.contracts(spark, [year_contract("A"), year_contract("B")])
+    ch = chain(spark, accounts=acc, contracts=c)
+    reps = ch.rep_health_monthly.select("csm_id", "total_accounts").distinct().collect()
+    assert [(r["csm_id"], r["total_accounts"]) for r in reps] == [("CSM_1", 1)]
+    assert ch.account_health_monthly.where("account_id = 'B'").count() == 12
+
+
+def test_two_contracts_starting_on_the_first_day_pass_one_overlap_form_and_fail_the_other(spark):
+    c = fr.contracts(
+        spark,
+        [
+            ("C1", "A", "2025-01-01", "2025-12-31", 100, 10),
+            ("C2", "A", "2025-01-01", "2025-12-31", 200, 10),
+        ],
+    )
+    assert quality.dq_overlapping_contracts(c, CFG).count() == 0
+    assert quality.dq_expansion_legitimacy(c, CFG).count() == 2
+
+
+def test_null_ids_are_reported_as_null_keys_not_orphans(spark):
+    u = fr.usage(spark, [("N1", None, "2025-03-01", 1), ("G1", "GHOST_1", "2025-03-01", 1)])
+    acc = fr.accounts(spark, ["A"])
+    orphans = [r["log_id"] for r in quality.dq_orphaned_usage(u, acc, CFG).collect()]
+    assert orphans == ["G1"]
+    nulls = quality.dq_null_keys(u, acc, fr.empty(spark, "contracts"), fr.empty(spark, "health_snapshots")).collect()
+    assert [(r["source_table"], r["log_id"]) for r in nulls] == [("usage_logs", "N1")]
+
+
+def test_portfolio_score_is_the_mean_over_all_accounts(spark):
+    from acctpulse.operators import reports
+
+    month = date(2025, 12, 1)
+    ahm = spark.createDataFrame(
+        [
+            ("A", month, 90.0, "Healthy"),
+            ("B", month, 70.0, "Monitor"),
+            ("C", month, 55.0, "At Risk"),
+            ("D", month, 20.0, "Churning"),
+            ("E", month, 21.0, "Churning"),
+        ],
+        "account_id string, month date, health_score double, health_status string",
+    )
+    (row,) = reports.portfolio_kpis(ahm, month, CFG).collect()
+    assert row["total_accounts"] == 5
+    assert row["portfolio_score"] == 51.2
+    assert row["accounts_below_65"] == 3
+    assert row["churning_accounts"] == 2
+
+
+def test_one_whole_period_trend_serves_every_month(spark):
+    rows = [(f"L{m}", "A", f"2025-{m:02d}-03", 10 * m) for m in range(1, 13)]
+    ch = scored_chain(spark, CFG, rows)
+    assert {r["trend_score"] for r in ch.account_health_monthly.collect()} == {100.0}
+    # The point-in-time form sees only the usage up to each month end: in January a
+    # single day gives no slope, which bands to 0.
+    pit = scored_chain(spark, CFG.with_(trend_method="trailing"), rows)
+    got = {r["month"].month: r["trend_score"] for r in pit.account_health_monthly.collect()}
+    assert got == {1: 0.0, **{m: 100.0 for m in range(2, 13)}}
