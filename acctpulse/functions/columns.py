@@ -127,10 +127,12 @@ def status_from_weighted(weighted_e4: str | Column, cfg: HealthConfig) -> Column
 def regression_slope(n, sx, sy, sxy, sxx) -> Column:
     """Least-squares slope from exact sums: (n Sxy - Sx Sy) / (n Sxx - Sx^2).
 
-    The numerator and denominator are formed exactly (decimal or integer) and only
-    the final division is done in doubles, so a flat series gives exactly 0.
-    NULL when the denominator is 0.
+    The numerator and denominator are formed exactly in decimals and only the final
+    division is done in doubles, so a flat series gives exactly 0. The denominator is
+    not formed in 64-bit integers: for a row-level fit of an account with billions of
+    rows, n Sxx exceeds the long range. NULL when the denominator is 0.
     """
     num = col(n).cast("decimal(20,0)") * col(sxy) - col(sx).cast("decimal(20,0)") * col(sy)
-    den = col(n) * col(sxx) - col(sx) * col(sx)
+    wide = "decimal(38,0)"
+    den = col(n).cast(wide) * col(sxx).cast(wide) - col(sx).cast(wide) * col(sx).cast(wide)
     return F.when(den != 0, num.cast("double") / den.cast("double"))

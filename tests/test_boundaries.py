@@ -508,3 +508,20 @@ def test_one_whole_period_trend_serves_every_month(spark):
     pit = scored_chain(spark, CFG.with_(trend_method="trailing"), rows)
     got = {r["month"].month: r["trend_score"] for r in pit.account_health_monthly.collect()}
     assert got == {1: 0.0, **{m: 100.0 for m in range(2, 13)}}
+
+
+def test_row_level_slope_of_a_very_large_account_does_not_overflow(spark):
+    from acctpulse.functions import regression_slope
+
+    # Sums of a flat fit over 3e11 rows spread evenly over a year, one credit each:
+    # n * Sxx is about 1e28, beyond the 64-bit range.
+    n = 300_000_000_000
+    per_day = n // 365
+    sx = sum(per_day * d for d in range(365))
+    sxx = sum(per_day * d * d for d in range(365))
+    df = spark.createDataFrame(
+        [(per_day * 365, sx, sxx, Decimal(per_day * 365), Decimal(sx))],
+        "n long, sx long, sxx long, sy decimal(30,2), sxy decimal(30,2)",
+    )
+    (row,) = df.select(regression_slope("n", "sx", "sy", "sxy", "sxx").alias("s")).collect()
+    assert row["s"] == 0.0
