@@ -1,6 +1,6 @@
 """Spec-defined companions of the score: product deployment, ticket stability,
 regional rollups, pay tiers, book handovers, usage reconciliation, the action queue,
-status transitions and renewal precision.
+score drivers, status transitions and renewal precision.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, HealthConfig
-from ..functions import in_period, month_start, r2, safe_ratio, score_decimal
+from ..functions import hundredths, in_period, month_start, r2, safe_ratio, score_decimal
+from ..functions.columns import STATUS_LABELS
 from .scoring import DIMENSIONS
 
 AMOUNT = "decimal(18,2)"
@@ -188,6 +189,47 @@ def action_queue(ahm: DataFrame, month: date | None = None, cfg: HealthConfig =
     )
 
 
+def account_score_drivers(ahm: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Per account-month below Healthy, what each dimension costs the score.
+
+    ``points_short`` is the weighted contribution a dimension falls short of its
+    maximum, weight x (100 - score) / 100, rounded half up to two places from exact
+    integers; ``rank`` 1 is the largest shortfall, ties going to the earlier
+    dimension. These are the figures an account narrative or a review call starts
+    from. Each row becomes five by sorting an array of five structs and exploding it,
+    so the operator adds no shuffle to the scoring plan.
+    """
+    items = [
+        F.struct(
+            (-(F.lit(w).cast("long") * (F.lit(10000).cast("long") - hundredths(f"{d}_score")))).alias("_key"),
+            F.lit(i).alias("_order"),
+            F.lit(d).alias("dimension"),
+            F.col(f"{d}_score").alias("score"),
+            F.lit(w).alias("weight_pct"),
+        )
+        for i, (w, d) in enumerate(zip(cfg.weights_pct, DIMENSIONS))
+    ]
+    exploded = ahm.where(F.col("health_status") != F.lit(STATUS_LABELS[0])).select(
+        "account_id",
+        "month",
+        "health_score",
+        "health_status",
+        F.posexplode(F.array_sort(F.array(*items))).alias("_pos", "_d"),
+    )
+    short_e4 = -F.col("_d._key")
+    return exploded.select(
+        "account_id",
+        "month",
+        "health_score",
+        "health_status",
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_d.dimension").alias("dimension"),
+        F.col("_d.score").alias("score"),
+        F.col("_d.weight_pct").alias("weight_pct"),
+        (F.floor((short_e4 + 50).cast("double") / 100.0).cast("double") / 100.0).alias("points_short"),
+    )
+
+
 def status_transitions(ahm: DataFrame) -> DataFrame:
     """Status changes between an account's consecutive calendar months."""
     w = Window.partitionBy("account_id").orderBy("month")

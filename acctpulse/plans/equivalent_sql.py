@@ -695,6 +695,28 @@ ORDER BY health_score, account_id
 """
 )
 
+ACCOUNT_SCORE_DRIVERS_SQL = q(
+    """
+SELECT account_id, month, health_score, health_status,
+       CAST(row_number() OVER (PARTITION BY account_id, month ORDER BY e4 DESC, o) AS INTEGER) AS rank,
+       dimension, score, weight_pct, floor((e4 + 50) / 100.0) / 100.0 AS points_short
+FROM dims
+""",
+    """
+dims AS (
+  SELECT *, CAST(weight_pct AS BIGINT) * (10000 - CAST(round(score * 100) AS BIGINT)) AS e4
+  FROM (
+  SELECT account_id, month, health_score, health_status, 'consumption' AS dimension, 0 AS o, consumption_score AS score, 25 AS weight_pct FROM account_health_monthly
+  UNION ALL SELECT account_id, month, health_score, health_status, 'deployment' AS dimension, 1 AS o, deployment_score AS score, 25 AS weight_pct FROM account_health_monthly
+  UNION ALL SELECT account_id, month, health_score, health_status, 'stability' AS dimension, 2 AS o, stability_score AS score, 20 AS weight_pct FROM account_health_monthly
+  UNION ALL SELECT account_id, month, health_score, health_status, 'expansion' AS dimension, 3 AS o, expansion_score AS score, 15 AS weight_pct FROM account_health_monthly
+  UNION ALL SELECT account_id, month, health_score, health_status, 'trend' AS dimension, 4 AS o, trend_score AS score, 15 AS weight_pct FROM account_health_monthly
+  ) d
+  WHERE health_status <> 'Healthy'
+)
+""",
+)
+
 STATUS_TRANSITIONS_SQL = q(
     f"""
 SELECT a.account_id, a.month, b.health_status AS from_status, a.health_status AS to_status,

@@ -308,6 +308,10 @@ def action_queue(spark: SparkSession, root: str, month: date | None = None) -> D
     return extensions.action_queue(_chain(spark, root).account_health_monthly, month)
 
 
+def account_score_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return extensions.account_score_drivers(_chain(spark, root).account_health_monthly)
+
+
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return extensions.status_transitions(_chain(spark, root).account_health_monthly)
 

@@ -525,3 +525,30 @@ def test_row_level_slope_of_a_very_large_account_does_not_overflow(spark):
     )
     (row,) = df.select(regression_slope("n", "sx", "sy", "sxy", "sxx").alias("s")).collect()
     assert row["s"] == 0.0
+
+
+def test_score_drivers_rank_the_weighted_shortfalls(spark):
+    from acctpulse.operators import extensions
+
+    month = date(2025, 6, 1)
+    ahm = spark.createDataFrame(
+        [
+            ("A", month, 80.0, "Monitor", 100.0, 79.98, 87.5, 66.67, 50.0),
+            ("T", month, 50.0, "At Risk", 50.0, 50.0, 50.0, 50.0, 50.0),
+            ("H", month, 95.0, "Healthy", 100.0, 100.0, 100.0, 66.67, 100.0),
+        ],
+        "account_id string, month date, health_score double, health_status string, consumption_score double, "
+        "deployment_score double, stability_score double, expansion_score double, trend_score double",
+    )
+    rows = extensions.account_score_drivers(ahm, CFG).orderBy("account_id", "rank").collect()
+    a = [(r["rank"], r["dimension"], r["points_short"]) for r in rows if r["account_id"] == "A"]
+    assert a == [
+        (1, "trend", 7.5),
+        (2, "deployment", 5.01),
+        (3, "expansion", 5.0),
+        (4, "stability", 2.5),
+        (5, "consumption", 0.0),
+    ]
+    t = [r["dimension"] for r in rows if r["account_id"] == "T"]
+    assert t == ["consumption", "deployment", "stability", "expansion", "trend"]
+    assert not [r for r in rows if r["account_id"] == "H"]

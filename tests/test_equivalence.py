@@ -66,6 +66,7 @@ PAIRS = {
     "inherited_book_delta": sql.INHERITED_BOOK_DELTA_SQL,
     "reconcile_usage": sql.RECONCILE_USAGE_SQL,
     "action_queue": sql.ACTION_QUEUE_SQL,
+    "account_score_drivers": sql.ACCOUNT_SCORE_DRIVERS_SQL,
     "status_transitions": sql.STATUS_TRANSITIONS_SQL,
     "renewal_precision": sql.RENEWAL_PRECISION_SQL,
     "account_health_daily_trend": sql.ACCOUNT_HEALTH_DAILY_TREND_SQL,
