@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, HealthConfig
 from ..functions import in_period, month_start
+from ..session import checkpoint_root
 from .reports import largest_live_contract
 from .selection import exact_quantile
 
@@ -124,6 +125,10 @@ def detect_shelfware(
             F.coalesce("arr", F.lit(0)).cast(AMOUNT).alias("arr"),
         )
     )
+    # The exact median takes several passes; checkpointing the one-row-per-account
+    # table first keeps them from re-reading usage, and cuts the lineage there.
+    checkpoint_root(base.sparkSession)
+    base = base.checkpoint(eager=True)
     median = exact_quantile(base, "arr", 0.5)
     if median is None:
         return base.withColumn("high_value", F.lit(False))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, HealthConfig
 from ..operators import quality
 from ..operators.scoring import AHM_COLUMNS, REP_COLUMNS
+from ..session import checkpoint_root
 from ..sources import SOURCE_NAMES, Sources, export_csv, export_json, publish_table, source_row_counts
 from .chain import ScoreChain
 
@@ -69,6 +70,15 @@ def quality_report_json(report: DataFrame, run_timestamp: datetime) -> DataFrame
     )
 
 
+def materialised_report(
+    usage: DataFrame, accounts: DataFrame, contracts: DataFrame, health: DataFrame, cfg: HealthConfig
+) -> DataFrame:
+    """The six-row quality report, computed once and checkpointed to the shared folder,
+    so the gate, the JSON export and the caller do not each re-scan the sources."""
+    checkpoint_root(usage.sparkSession)
+    return quality.dq_report(usage, accounts, contracts, health, cfg).checkpoint(eager=True)
+
+
 def data_quality_run(
     sources: Sources,
     output_dir: str | None,
@@ -78,7 +88,7 @@ def data_quality_run(
     """Run the six checks: write the quarantine CSV (every offending row, tagged by
     check) and the JSON report under ``output_dir``, and decide the gate."""
     u, a, c, h = (sources[t] for t in ("usage_logs", "accounts", "contracts", "health_snapshots"))
-    report = quality.dq_report(u, a, c, h, cfg)
+    report = materialised_report(u, a, c, h, cfg)
     q_path = r_path = None
     if output_dir is not None:
         q_path = export_csv(quality.quarantine_all(u, a, c, h, cfg), os.path.join(output_dir, "quarantine"))
@@ -110,7 +120,7 @@ def health_scoring_run(
     published account scores.
     """
     u, a, c, h = (sources[t] for t in ("usage_logs", "accounts", "contracts", "health_snapshots"))
-    report = quality.dq_report(u, a, c, h, cfg)
+    report = materialised_report(u, a, c, h, cfg)
     gate = quality.dq_gate(report).first()
     if not gate["safe"]:
         failing = failing_checks(report)
