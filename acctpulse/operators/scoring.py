@@ -88,12 +88,14 @@ def dimension_scores(
     stability: DataFrame,
     trend: DataFrame,
     cfg: HealthConfig = DEFAULT,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The five dimension scores and three flags per contracted account-month.
 
     ``trend`` holds ``trend_score`` and ``anomaly_flag`` keyed by ``account_id`` (one
     row for the whole period) or by ``account_id, month_start`` (point in time).
-    Missing stability or trend default to 50; a missing flag is false.
+    Missing stability or trend default to 50; a missing flag is false. ``carry``
+    names base columns passed through unchanged (``current_arr`` for the rollups).
     """
     keys = ["account_id", "month_start"] if "month_start" in trend.columns else ["account_id"]
     t = trend.select(
@@ -106,6 +108,7 @@ def dimension_scores(
         "account_id",
         "month_start",
         "has_expansion",
+        *carry,
         *consumption_columns(cfg),
         deployment_column(),
         expansion_column(cfg),
@@ -125,6 +128,7 @@ def dimension_scores(
             F.coalesce("_flag", F.lit(False)).alias("anomaly_flag"),
             F.col("has_expansion").alias("contract_overlap_flag"),
             "consumption_ratio",
+            *carry,
         )
     )
 
@@ -178,24 +182,35 @@ AHM_COLUMNS = [
 ]
 
 
-def account_health_monthly(dims: DataFrame, accounts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    """The main output: one scored row per known account and contracted month."""
+def account_health_monthly(
+    dims: DataFrame, accounts: DataFrame, cfg: HealthConfig = DEFAULT, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The main output: one scored row per known account and contracted month.
+
+    ``keep`` names extra columns of ``dims`` to keep after the standard ones."""
     acc = accounts.select("account_id", "industry", "rep_id").where(F.col("account_id").isNotNull())
     cols = composite_columns(cfg)
     return (
         dims.join(acc, "account_id", "inner")
         .select("*", cols[1], cols[2])
         .withColumnRenamed("month_start", "month")
-        .select(*AHM_COLUMNS)
+        .select(*AHM_COLUMNS, *keep)
     )
 
 
-def _rep_sums(ahm: DataFrame, active: DataFrame, cfg: HealthConfig) -> DataFrame:
+def _with_arr(ahm: DataFrame, active: DataFrame) -> DataFrame:
+    """Account scores with the month's ``current_arr``: carried along when the scores
+    were built with it, otherwise looked up in the active contracts."""
+    if "current_arr" in ahm.columns:
+        return ahm
     arr = active.select("account_id", F.col("month_start").alias("month"), "current_arr")
+    return ahm.join(arr, ["account_id", "month"], "left")
+
+
+def _rep_sums(ahm: DataFrame, active: DataFrame, cfg: HealthConfig) -> DataFrame:
     at_risk = F.col("health_score") < F.lit(cfg.at_risk_below)
     return (
-        ahm.where(F.col("rep_id").isNotNull())
-        .join(arr, ["account_id", "month"], "left")
+        _with_arr(ahm.where(F.col("rep_id").isNotNull()), active)
         .groupBy(F.col("rep_id").alias("csm_id"), "month")
         .agg(
             F.sum(score_decimal("health_score") * F.col("current_arr")).alias("_num"),

@@ -139,21 +139,35 @@ class ScoreChain:
         return scoring.stability_score(self.src["health_snapshots"], self.cfg)
 
     @cached_property
-    def dimension_scores(self) -> DataFrame:
+    def dimensions_with_arr(self) -> DataFrame:
+        """Dimension scores carrying each account-month's ``current_arr`` from the base,
+        so the ARR-weighted rollups need no second join with the contracts."""
         return scoring.dimension_scores(
-            self.account_month_base, self.stability_score, self.trend_dimension, self.cfg
+            self.account_month_base, self.stability_score, self.trend_dimension, self.cfg, carry=("current_arr",)
         )
 
+    @cached_property
+    def dimension_scores(self) -> DataFrame:
+        return self.dimensions_with_arr.drop("current_arr")
+
+    @cached_property
+    def scores_with_arr(self) -> DataFrame:
+        """``account_health_monthly`` plus ``current_arr``, the input of the rollups
+        (without it when the dimensions were replaced by a published table)."""
+        dims = self.dimensions_with_arr
+        keep = tuple(c for c in ("current_arr",) if c in dims.columns)
+        return scoring.account_health_monthly(dims, self.src["accounts"], self.cfg, keep=keep)
+
     @cached_property
     def account_health_monthly(self) -> DataFrame:
-        return scoring.account_health_monthly(self.dimension_scores, self.src["accounts"], self.cfg)
+        return self.scores_with_arr.drop("current_arr")
 
     @cached_property
     def rep_weighted_score(self) -> DataFrame:
-        return scoring.rep_weighted_score(self.account_health_monthly, self.active_contracts, self.cfg)
+        return scoring.rep_weighted_score(self.scores_with_arr, self.active_contracts, self.cfg)
 
     @cached_property
     def rep_health_monthly(self) -> DataFrame:
         return scoring.rep_health_monthly(
-            self.account_health_monthly, self.active_contracts, self.src["csm_reps"], self.cfg
+            self.scores_with_arr, self.active_contracts, self.src["csm_reps"], self.cfg
         )

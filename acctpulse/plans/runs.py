@@ -102,6 +102,7 @@ def failing_checks(report: DataFrame) -> list[str]:
 
 
 STAGES = ("active_contracts", "monthly_consumption", "engagement_trend", "dimension_scores")
+STAGE_ALIASES = {"dimension_scores": ("dimensions_with_arr",)}
 
 
 def health_scoring_run(
@@ -131,19 +132,22 @@ def health_scoring_run(
     chain = ScoreChain(sources, cfg)
     spark = u.sparkSession
 
-    def stage(name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def stage(name: str, partition_by: list[str] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
         # Publish a stage, then let later stages read the published table: the fact
-        # table is scanned once, and the lineage is cut at every stage.
+        # table is scanned once, and the lineage is cut at every stage. ``also`` names
+        # the chain's wider forms of the same stage, which the table replaces too (the
+        # rollups then look ARR up in the published active contracts).
         path = os.path.join(publish_root, name)
         publish_table(getattr(chain, name), name, path=path, partition_by=partition_by)
         df = spark.read.parquet(path)
-        chain.__dict__[name] = df
+        for n in (name, *also):
+            chain.__dict__[n] = df
         return df
 
     for name in STAGES:
-        stage(name)
-    ahm = stage("account_health_monthly", partition_by=["month"]).select(*AHM_COLUMNS)
-    chain.__dict__["account_health_monthly"] = ahm
+        stage(name, also=STAGE_ALIASES.get(name, ()))
+    ahm = stage("account_health_monthly", partition_by=["month"], also=("scores_with_arr",)).select(*AHM_COLUMNS)
+    chain.__dict__["account_health_monthly"] = chain.__dict__["scores_with_arr"] = ahm
     rep = stage("rep_health_monthly").select(*REP_COLUMNS)
     if export_dir is not None:
         export_csv(ahm, os.path.join(export_dir, "account_health_monthly_csv"))
