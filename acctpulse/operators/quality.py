@@ -160,10 +160,18 @@ def dq_null_keys(
     usage: DataFrame, accounts: DataFrame, contracts: DataFrame, health: DataFrame
 ) -> DataFrame:
     """Rows with a NULL account id in the four account-keyed sources, tagged by table."""
+    null = F.col("account_id").isNull()
+    s = F.lit(None).cast("string")
+    usage_part = usage.where(null).select(
+        F.lit("usage_logs").alias("source_table"), "log_id", s.alias("contract_id"), "date"
+    )
+    return _null_key_rows(usage_part.unionByName(_null_keys_outside_usage(accounts, contracts, health)))
+
+
+def _null_keys_outside_usage(accounts: DataFrame, contracts: DataFrame, health: DataFrame) -> DataFrame:
     null = F.col("account_id").isNull()
     s, d = F.lit(None).cast("string"), F.lit(None).cast("date")
     parts = [
-        usage.where(null).select(F.lit("usage_logs").alias("source_table"), "log_id", s.alias("contract_id"), "date"),
         accounts.where(null).select(F.lit("accounts").alias("source_table"), s.alias("log_id"), s.alias("contract_id"), d.alias("date")),
         contracts.where(null).select(F.lit("contracts").alias("source_table"), s.alias("log_id"), "contract_id", d.alias("date")),
         health.where(null).select(F.lit("health_snapshots").alias("source_table"), s.alias("log_id"), s.alias("contract_id"), "date"),
@@ -171,7 +179,11 @@ def dq_null_keys(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(F.lit(NULL_KEYS).alias("test_name"), "*")
+    return out
+
+
+def _null_key_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(NULL_KEYS).alias("test_name"), "*")
 
 
 QUARANTINE_COLUMNS = [
@@ -220,14 +232,52 @@ def quarantine_all(
     health: DataFrame,
     cfg: HealthConfig = DEFAULT,
 ) -> DataFrame:
-    """Every offending row of the six checks, tolerated orphans included, uncapped."""
+    """Every offending row of the six checks, tolerated orphans included, uncapped.
+
+    The five usage checks are evaluated in one pass over usage: each row is joined
+    once to a per-account lookup (known id, live contract bounds), tagged with every
+    check it fails, and exploded, so a row failing two checks appears twice. The
+    contract check and the NULL keys of the small tables are added to it.
+    """
+    null_keys = F.col("test_name") == F.lit(NULL_KEYS)
+    usage_rows = usage_violations(usage, accounts, contracts, cfg).select(
+        "test_name",
+        F.when(null_keys, F.lit("usage_logs")).alias("source_table"),
+        "log_id",
+        "account_id",
+        "date",
+        # The NULL-key check reports where a row is, not what it holds.
+        F.when(~null_keys, F.col("compute_credits_consumed")).alias("compute_credits_consumed"),
+    )
     return dq_quarantine(
-        dq_orphaned_usage(usage, accounts, cfg),
+        usage_rows,
         dq_expansion_legitimacy(contracts, cfg),
-        dq_negative_consumption(usage),
-        dq_future_usage(usage, cfg),
-        dq_usage_outside_contract(usage, contracts, cfg),
-        dq_null_keys(usage, accounts, contracts, health),
+        _null_key_rows(_null_keys_outside_usage(accounts, contracts, health)),
+    )
+
+
+def usage_lookup(accounts: DataFrame, contracts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Per account id: ``_known`` (true for an id in accounts) and the live contract
+    bounds ``earliest_start`` and ``latest_end``. One row per id."""
+    known = _known(accounts).distinct().withColumn("_known", F.lit(True))
+    return known.join(contract_bounds(contracts, cfg), "account_id", "full_outer")
+
+
+def usage_violations(
+    usage: DataFrame, accounts: DataFrame, contracts: DataFrame, cfg: HealthConfig = DEFAULT
+) -> DataFrame:
+    """One row per usage row and usage check it fails (``test_name``), from one scan."""
+    acc = F.col("account_id")
+    failed = F.array(
+        F.when(acc.isNotNull() & F.col("_known").isNull(), F.lit(ORPHANS)),
+        F.when(F.col("compute_credits_consumed") < 0, F.lit(NEGATIVE)),
+        F.when(F.col("date") > F.lit(cfg.period_end), F.lit(FUTURE)),
+        F.when(in_period("date", cfg) & _outside_reason().isNotNull(), F.lit(OUTSIDE)),
+        F.when(acc.isNull(), F.lit(NULL_KEYS)),
+    )
+    return (
+        usage.join(usage_lookup(accounts, contracts, cfg), "account_id", "left")
+        .select(*USAGE_COLUMNS, F.explode(F.array_compact(failed)).alias("test_name"))
     )
 
 
@@ -261,16 +311,31 @@ def dq_report(
     )
     s = F.col("rows")
 
-    orphans = (
-        summary.where(F.col("account_id").isNotNull())
-        .join(_known(accounts), "account_id", "left_anti")
+    # Every usage figure comes from one aggregate over the per-day summary joined
+    # once to the per-account lookup. The figures travel as one struct so that column
+    # pruning cannot give each report row its own, narrower copy of the aggregate:
+    # every row then reads the same plan, and usage is scanned and shuffled once.
+    has_id = F.col("account_id").isNotNull()
+    orphan = has_id & F.col("_known").isNull()
+
+    def total(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, s)), F.lit(0))
+
+    figures = (
+        summary.join(usage_lookup(accounts, contracts, cfg), "account_id", "left")
         .agg(
-            F.coalesce(F.sum(s), F.lit(0)).alias("n"),
-            F.coalesce(
-                F.sum(F.when(~F.col("account_id").startswith(cfg.tolerated_orphan_prefix), s)), F.lit(0)
-            ).alias("unexpected"),
+            F.struct(
+                total(orphan).alias("n"),
+                total(orphan & ~F.col("account_id").startswith(cfg.tolerated_orphan_prefix)).alias("unexpected"),
+                F.coalesce(F.sum("neg"), F.lit(0)).alias("neg"),
+                total(F.col("date") > F.lit(cfg.period_end)).alias("future"),
+                total(~has_id).alias("null_usage"),
+                total(in_period("date", cfg) & _outside_reason().isNotNull()).alias("outside"),
+            ).alias("f")
         )
+        .select("f.*")
     )
+    orphans = figures
     orphans = orphans.select(
         *_report_row(
             ORPHANS,
@@ -314,11 +379,7 @@ def dq_report(
         )
     )
 
-    totals = summary.agg(
-        F.coalesce(F.sum("neg"), F.lit(0)).alias("neg"),
-        F.coalesce(F.sum(F.when(F.col("date") > F.lit(cfg.period_end), s)), F.lit(0)).alias("future"),
-        F.coalesce(F.sum(F.when(F.col("account_id").isNull(), s)), F.lit(0)).alias("null_usage"),
-    )
+    totals = figures
     negative = totals.select(
         *_report_row(
             NEGATIVE,
@@ -344,19 +405,13 @@ def dq_report(
         )
     )
 
-    outside = (
-        summary.where(in_period("date", cfg))
-        .join(contract_bounds(contracts, cfg), "account_id", "left")
-        .where(_outside_reason().isNotNull())
-        .agg(F.coalesce(F.sum(s), F.lit(0)).alias("n"))
-        .select(
-            *_report_row(
-                OUTSIDE,
-                F.when(F.col("n") == 0, "PASS").otherwise("FLAGGED"),
-                F.col("n"),
-                F.format_string("%d in-period usage rows outside the account's contract dates", F.col("n")),
-                4,
-            )
+    outside = figures.select(
+        *_report_row(
+            OUTSIDE,
+            F.when(F.col("outside") == 0, "PASS").otherwise("FLAGGED"),
+            F.col("outside"),
+            F.format_string("%d in-period usage rows outside the account's contract dates", F.col("outside")),
+            4,
         )
     )
 
