@@ -335,8 +335,7 @@ def dq_report(
         )
         .select("f.*")
     )
-    orphans = figures
-    orphans = orphans.select(
+    orphans = F.struct(
         *_report_row(
             ORPHANS,
             F.when(F.col("n") == 0, "PASS").when(F.col("unexpected") == 0, "FLAGGED").otherwise("FAIL"),
@@ -379,8 +378,7 @@ def dq_report(
         )
     )
 
-    totals = figures
-    negative = totals.select(
+    negative = F.struct(
         *_report_row(
             NEGATIVE,
             F.when(F.col("neg") == 0, "PASS").otherwise("FAIL"),
@@ -390,7 +388,7 @@ def dq_report(
         )
     )
     tol = cfg.tolerated_future_rows
-    future = totals.select(
+    future = F.struct(
         *_report_row(
             FUTURE,
             F.when(F.col("future") == 0, "PASS").when(F.col("future") <= tol, "FLAGGED").otherwise("FAIL"),
@@ -405,7 +403,7 @@ def dq_report(
         )
     )
 
-    outside = figures.select(
+    outside = F.struct(
         *_report_row(
             OUTSIDE,
             F.when(F.col("outside") == 0, "PASS").otherwise("FLAGGED"),
@@ -415,29 +413,22 @@ def dq_report(
         )
     )
 
-    def null_count(df: DataFrame, alias: str) -> DataFrame:
-        return df.agg(F.count_if(F.col("account_id").isNull()).alias(alias))
-
-    nulls = (
-        totals.select("null_usage")
-        .unionByName(null_count(accounts, "null_usage"))
-        .unionByName(null_count(contracts, "null_usage"))
-        .unionByName(null_count(health, "null_usage"))
-        .agg(F.sum("null_usage").alias("n"))
-        .select(
-            *_report_row(
-                NULL_KEYS,
-                F.when(F.col("n") == 0, "PASS").otherwise("FAIL"),
-                F.col("n"),
-                F.format_string("%d rows with a NULL account id across the four account-keyed sources", F.col("n")),
-                5,
-            )
+    # NULL ids of the three small tables, as a scalar subquery added to usage's own.
+    small = _null_keys_outside_usage(accounts, contracts, health).agg(F.count(F.lit(1)).cast("long"))
+    n_null = F.col("null_usage") + small.scalar()
+    nulls = F.struct(
+        *_report_row(
+            NULL_KEYS,
+            F.when(n_null == 0, "PASS").otherwise("FAIL"),
+            n_null,
+            F.format_string("%d rows with a NULL account id across the four account-keyed sources", n_null),
+            5,
         )
     )
 
-    out = orphans
-    for part in (overlap, negative, future, outside, nulls):
-        out = out.unionByName(part)
+    # All usage-based rows in one projection of the figures, so they share its plan.
+    usage_rows = figures.select(F.inline(F.array(orphans, negative, future, outside, nulls)))
+    out = usage_rows.unionByName(overlap)
     return out.coalesce(1).orderBy("_order").drop("_order")
 
 
