@@ -258,9 +258,27 @@ def quarantine_all(
 
 def usage_lookup(accounts: DataFrame, contracts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Per account id: ``_known`` (true for an id in accounts) and the live contract
-    bounds ``earliest_start`` and ``latest_end``. One row per id."""
-    known = _known(accounts).distinct().withColumn("_known", F.lit(True))
-    return known.join(contract_bounds(contracts, cfg), "account_id", "full_outer")
+    bounds ``earliest_start`` and ``latest_end``. One row per id, built by one
+    aggregation over both tables (no outer join)."""
+    no_date = F.lit(None).cast("date")
+    known = _known(accounts).select(
+        "account_id", F.lit(True).alias("_known"), no_date.alias("earliest_start"), no_date.alias("latest_end")
+    )
+    live = _live_contracts(contracts, cfg).select(
+        "account_id",
+        F.lit(None).cast("boolean").alias("_known"),
+        F.col("start_date").alias("earliest_start"),
+        F.col("end_date").alias("latest_end"),
+    )
+    return (
+        known.unionByName(live)
+        .groupBy("account_id")
+        .agg(
+            F.max("_known").alias("_known"),
+            F.min("earliest_start").alias("earliest_start"),
+            F.max("latest_end").alias("latest_end"),
+        )
+    )
 
 
 def usage_violations(
