@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
+import sys
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,7 @@ CAPACITY = 1024
 END_ID = 0
 TOKENIZER = "byte_bpe_50k.json"
 #: Encoded words kept by each Python worker; when there are more, it starts anew.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 ROWS_AT_ONCE = 256
 
 _PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -65,7 +67,10 @@ class Encoder(dict):
         ).encode_ordinary
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._encode(text), dtype="<u4").tobytes()
+        ids = array("I", self._encode(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         self[word] = ids = self._ids(" " + word)
@@ -80,14 +85,14 @@ class Encoder(dict):
         return self._ids(first) + b"".join(map(self.__getitem__, rest))
 
 
-def fill_window(counts: Counter, capacity: int) -> Counter:
-    """Lengths to take from ``counts`` for one window: the longest, and of the rest those
-    whose sum comes closest to the capacity."""
-    longest = max(counts)
+def fill_window(lengths: list[int], counts: dict[int, int], capacity: int) -> dict[int, int]:
+    """How many of each length to take for one window: the longest, and of the rest those
+    whose sum comes closest to the capacity. ``lengths`` ascend and have counts above 0."""
+    longest = lengths[-1]
     left = capacity - longest
     mask = (1 << (left + 1)) - 1
     steps, reach = [], 1
-    for length in sorted(counts, reverse=True):
+    for length in reversed(lengths):
         have = min(counts[length] - (length == longest), left // length)
         if have <= 0:
             continue
@@ -96,12 +101,12 @@ def fill_window(counts: Counter, capacity: int) -> Counter:
             reach |= (reach << length) & mask
         if reach >> left:
             break
-    total, chosen = reach.bit_length() - 1, Counter({longest: 1})
+    total, chosen = reach.bit_length() - 1, {longest: 1}
     for length, have, before in reversed(steps):
         taken = next(n for n in range(have + 1) if n * length <= total and before >> (total - n * length) & 1)
         total -= taken * length
         if taken:
-            chosen[length] += taken
+            chosen[length] = chosen.get(length, 0) + taken
     return chosen
 
 
@@ -131,18 +136,20 @@ class Packer:
 
     def fill(self) -> None:
         """Fill windows exactly, as long as the longest waiting pieces allow it."""
-        counts = Counter({length: len(pieces) for length, pieces in self.waiting.items()})
-        set_aside = Counter()
-        while counts:
-            chosen = fill_window(counts, self.capacity)
-            times = min(counts[length] // n for length, n in chosen.items())
+        counts = {length: len(pieces) for length, pieces in self.waiting.items()}
+        lengths = sorted(counts)
+        while lengths:
+            chosen = fill_window(lengths, counts, self.capacity)
             if sum(length * n for length, n in chosen.items()) < self.capacity:
-                longest = max(counts)
-                set_aside[longest] = counts.pop(longest)
+                lengths.pop()  # these wait for further rows
                 continue
+            times = min(counts[length] // n for length, n in chosen.items())
             for _ in range(times):
                 self._place([self.waiting[length].pop() for length, n in chosen.items() for _ in range(n)])
-            counts -= Counter({length: n * times for length, n in chosen.items()})
+            for length, n in chosen.items():
+                counts[length] -= n * times
+                if not counts[length]:
+                    del lengths[bisect_left(lengths, length)]
         self.waiting = {length: pieces for length, pieces in self.waiting.items() if pieces}
 
     def finish(self) -> None:
