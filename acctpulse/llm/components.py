@@ -11,19 +11,23 @@ from .tables import stored
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (a, b: long) is connected with.
 
-    Gives node and component. In each round a node takes the smallest label among its
-    neighbours and then that label's own, so the rounds grow with the logarithm of the
-    longest chain. Each round is stored, and ends the search once no label has changed.
+    Gives node and component. In each round every node joins its smallest neighbour, and the
+    edges are redrawn between the nodes that remain, without loops and repeats. A star is
+    done after one round and a chain halves, so later rounds work on ever fewer edges. Each
+    round is stored; the search ends when no edge is left.
     """
-    edges = edges.where("a <> b")
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "labels")
-    while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
-        better = labels.join(near, labels.node == near.a).select("node", "component", F.least("component", "near").alias("next"))
-        jump = labels.select(F.col("node").alias("next"), F.col("component").alias("far"))
-        better = better.join(jump, "next").select("node", F.least("next", "far").alias("component"), (F.least("next", "far") < F.col("component")).alias("changed"))
-        labels = stored(better, "labels")
-        if labels.where("changed").isEmpty():
-            return labels.select("node", "component")
-        labels = labels.select("node", "component")
+    ordered = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    edges = stored(edges.where("a <> b").select(*ordered("a", "b")).distinct(), "edges")
+    labels = None
+    while labels is None or not edges.isEmpty():
+        # The larger end of an edge always has a smaller neighbour; the others stay as they are.
+        joined = stored(edges.groupBy("a").agg(F.min("b").alias("to")), "joined")
+        if labels is None:
+            labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+        step = joined.select(F.col("a").alias("component"), "to")
+        labels = labels.join(step, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+        labels = stored(labels, "labels")
+        ends = edges.join(joined, "a").select("to", "b").join(joined.select(F.col("a").alias("b"), F.col("to").alias("other")), "b", "left")
+        ends = ends.select(F.col("to").alias("a"), F.coalesce("other", "b").alias("b")).where("a <> b")
+        edges = stored(ends.select(*ordered("a", "b")).distinct(), "edges")
+    return labels
