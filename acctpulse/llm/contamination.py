@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 10
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: The first character of a word.
+_START = r"(?<![0-9A-Za-z\x80-\x{10FFFF}])[0-9A-Za-z\x80-\x{10FFFF}]"
 
 
 def words(text: Column) -> Column:
@@ -34,12 +35,24 @@ def _each(count: Column, value) -> Column:
     return F.transform(F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>")), value)
 
 
+def _over(df: DataFrame, name: str, source: str, width: int, combine) -> DataFrame:
+    """Add ``name``: for each run of ``width`` entries of ``source``, all of them combined.
+    Runs are built from two shorter ones that may overlap, doubling in width."""
+    df, span = df.withColumn(name, F.col(source)), 1
+    while span < width:
+        step = min(span, width - span)
+        count = F.greatest(F.size(name) - step, F.lit(0))
+        df = df.withColumn(name, F.zip_with(F.slice(name, 1, count), F.slice(name, 1 + step, count), combine))
+        span += step
+    return df
+
+
 def smallest_hashes(df: DataFrame, n: int) -> DataFrame:
     """Add ``least``: for each window of ``n`` of the ``words``, its smallest k-gram hash."""
     k = (n + 1) // 2
-    grams = _each(F.size("hashed") - (k - 1), lambda i: F.xxhash64(F.slice("hashed", i, k)))
-    least = _each(F.size("grams") - (n - k), lambda i: F.array_min(F.slice("grams", i, n - k + 1)))
-    return df.withColumn("hashed", F.transform("words", lambda w: F.xxhash64(w))).withColumn("grams", grams).withColumn("least", least)
+    df = df.withColumn("hashed", F.transform("words", lambda w: F.xxhash64(w)))
+    df = _over(df, "grams", "hashed", k, lambda a, b: F.xxhash64(a, b))
+    return _over(df, "least", "grams", n - k + 1, lambda a, b: F.least(a, b))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -111,7 +124,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For every document its words, those in benchmark passages, and a digest of the items."""
     found = overlaps(docs, benchmark).withColumnRenamed("doc_id", "found_id")
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_START)), F.lit(0)).cast("long").alias("n_words"))
     size = lambda name: F.coalesce(F.size(name), F.lit(0)).cast("long")
     return counted.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
         "doc_id",
