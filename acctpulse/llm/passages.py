@@ -5,11 +5,12 @@ Repeats are found by level-wise doubling. First come windows of half the length
 Each full window is represented by the half-length window in it with the smallest hash, so
 equal windows have equal representatives and only these are counted. Where a
 representative is repeated, and only there, its windows are extended to the full length,
-hashed with 128 bits and counted again. What is removed depends on windows of that length
-alone, so the doubling ends there.
+hashed and compared. What is removed depends on windows of that length alone, so the
+doubling ends there.
 
 A task first settles the repeats among its own texts and passes on the first copy of each
 window only; a passage that a third of all documents share is thus shuffled once per task.
+Equal windows have the same representative, so they meet under its hash, packed together.
 """
 
 from __future__ import annotations
@@ -67,7 +68,17 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
 
 
 _LATER = pa.list_(pa.int32())
-_FIRST = pa.struct([("a", pa.int64()), ("b", pa.int64()), ("at", pa.int32())])
+_FIRST = pa.struct([("anchor", pa.int64()), ("hash", pa.int64()), ("at", pa.int32())])
+
+
+def _first_copies(anchor: np.ndarray, name: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each window is the first of its kind by document and place."""
+    order = np.lexsort((at, doc, name, anchor))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (name[order][1:] != name[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
+    first = np.zeros(len(order), dtype=bool)
+    first[order[new]] = True
+    return first
 
 
 def _settled(docs: DataFrame, length: int) -> DataFrame:
@@ -80,14 +91,10 @@ def _settled(docs: DataFrame, length: int) -> DataFrame:
         sizes = np.array([len(h[2]) for h in held])
         row = np.repeat(np.arange(len(held)), sizes)
         ids = np.array([h[0] for h in held], dtype=np.int64)
-        at, a, b = (np.concatenate([h[i] for h in held]) for i in (2, 3, 4))
-        order = np.lexsort((at, ids[row], b, a))
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
-        first = np.zeros(len(order), dtype=bool)
-        first[order[new]] = True
+        at, anchor, name = (np.concatenate([h[i] for h in held]) for i in (2, 3, 4))
+        first = _first_copies(anchor, name, ids[row], at)
         offsets = lambda keep: pa.array(np.concatenate([[0], np.cumsum(np.bincount(row[keep], minlength=len(held)))]).astype(np.int32))
-        windows = pa.StructArray.from_arrays([pa.array(a[first].view(np.int64)), pa.array(b[first].view(np.int64)), pa.array(at[first])], fields=list(_FIRST))
+        windows = pa.StructArray.from_arrays([pa.array(anchor[first].view(np.int64)), pa.array(name[first].view(np.int64)), pa.array(at[first])], fields=list(_FIRST))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids), pa.array([h[1] for h in held], pa.string()),
              pa.ListArray.from_arrays(offsets(~first), pa.array(at[~first])), pa.ListArray.from_arrays(offsets(first), windows)],
@@ -100,7 +107,7 @@ def _settled(docs: DataFrame, length: int) -> DataFrame:
             ids, texts, anchors = batch.columns
             for part in slices(texts):
                 least, inside, _ = _representatives(part, length)
-                a, b = part.windows(length, 1)[0], part.windows(length, 2)[0]
+                names = part.windows(length, 1)[0]
                 own = anchors.slice(part.first, len(part.bounds) - 1).flatten().to_numpy().view(np.uint64)
                 starts = np.flatnonzero(inside & np.isin(least, own))
                 cuts = np.searchsorted(starts, part.bounds)
@@ -108,14 +115,66 @@ def _settled(docs: DataFrame, length: int) -> DataFrame:
                     mine = starts[cuts[i] : cuts[i + 1]]
                     if len(mine):
                         k = part.first + i
-                        held.append((ids[k].as_py(), texts[k].as_py(), (mine - part.bounds[i]).astype(np.int32), a[mine], b[mine]))
+                        held.append((ids[k].as_py(), texts[k].as_py(), (mine - part.bounds[i]).astype(np.int32), least[mine], names[mine]))
                         count += len(mine)
                 if count > WINDOWS_AT_ONCE:
                     yield from flush(held)
                     held, count = [], 0
         yield from flush(held)
 
-    return docs.mapInArrow(run, "doc_id long, text string, later array<int>, first array<struct<a:long,b:long,at:int>>")
+    return docs.mapInArrow(run, "doc_id long, text string, later array<int>, first array<struct<anchor:long,hash:long,at:int>>")
+
+
+def _packed(cuts: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The stretches of ``values`` that start at ``cuts``, each as one binary value."""
+    offsets = (np.append(cuts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _repeated_elsewhere(settled: DataFrame) -> DataFrame:
+    """Starts of windows that stand earlier in a text of another task: doc_id and ``more``."""
+
+    def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            doc = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
+            anchor, name, at = (lists.flatten().field(i).to_numpy() for i in range(3))
+            if len(doc):
+                cuts = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1])]))
+                columns = [pa.array(anchor[cuts]), pa.array(doc[cuts]), _packed(cuts, name), _packed(cuts, at)]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "hashes", "places"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            anchor = table["anchor"].to_numpy()
+            whole = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0  # the last may go on
+            rest = table.slice(whole)
+            yield from later(table.slice(0, whole))
+        if rest is not None:
+            yield from later(rest)
+
+    def later(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not len(table):
+            return
+        name = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.int64)
+        at = [np.frombuffer(places, np.int32) for places in table["places"].to_pylist()]
+        sizes, at = [len(places) for places in at], np.concatenate(at)
+        anchor, doc = (np.repeat(table[c].to_numpy(), sizes) for c in ("anchor", "doc_id"))
+        again = ~_first_copies(anchor, name, doc, at)
+        doc, at = doc[again], at[again]
+        if len(doc):
+            order = np.argsort(doc, kind="stable")
+            doc, at = doc[order], at[order]
+            cuts = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[cuts]), pa.ListArray.from_arrays(pa.array(np.append(cuts, len(at)).astype(np.int32)), pa.array(at))], ["doc_id", "more"]
+            )
+
+    windows = settled.select("doc_id", "first").mapInArrow(by_anchor, "anchor long, doc_id long, hashes binary, places binary")
+    found = windows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, more array<int>")
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("more")).alias("more"))
 
 
 def _without(docs: DataFrame, length: int) -> DataFrame:
@@ -155,11 +214,7 @@ def repeats_removed(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     found = found.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     settled = stored(_settled(docs.join(found, "doc_id").select("doc_id", "text", "anchors"), length), "passages")
 
-    windows = settled.select("doc_id", F.explode("first").alias("w")).select("doc_id", "w.*")
-    place = F.struct("doc_id", "at")
-    first = windows.groupBy("a", "b").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    more = windows.join(first, ["a", "b"]).where(place > F.col("earliest"))
-    more = more.groupBy("doc_id").agg(F.collect_list("at").alias("more"))
+    more = _repeated_elsewhere(settled)
     return _without(settled.select("doc_id", "text", "later").join(more, "doc_id", "left"), length)
 
 
