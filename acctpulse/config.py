@@ -6,7 +6,7 @@ monthly scoring of calendar 2025.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 
 
@@ -72,7 +72,6 @@ class HealthConfig:
     trend_method: str = "monthly"
     anomaly_method: str = "spike"
 
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self) -> None:
         if self.period_start.day != 1:

@@ -44,8 +44,8 @@ def hundredths(score: str | Column) -> Column:
 
 
 def score_decimal(score: str | Column) -> Column:
-    """A two-place score as DECIMAL(7,2), for exact weighted sums."""
-    return col(score).cast("decimal(7,2)")
+    """A two-place score as DECIMAL(18,2), for exact weighted sums; refunds can push scores far below 0."""
+    return col(score).cast("decimal(18,2)")
 
 
 def month_start(d: str | Column) -> Column:

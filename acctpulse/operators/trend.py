@@ -153,11 +153,13 @@ def anomaly_features(daily: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame
     n = F.col("n")
     var_num = n.cast("decimal(20,0)") * F.col("syy") - F.col("sy") * F.col("sy")
     mean = as_double("sy") / n.cast("double")
+    # Refunds can bring the divisor to exactly 0; the feature is then 0.
+    part = lambda amount, of: F.coalesce(F.try_divide(as_double(amount), of), F.lit(0.0))
     return s.where(F.col("n_rows") >= cfg.min_rows).select(
         "account_id",
         (var_num.cast("double") / (n * n).cast("double")).alias("variance"),
-        (as_double("mx") / (mean + 1.0)).alias("max_mean_ratio"),
-        (as_double("first_total") / (F.col("sy") + 1).cast("double")).alias("m1_share"),
+        part("mx", mean + 1.0).alias("max_mean_ratio"),
+        part("first_total", (F.col("sy") + 1).cast("double")).alias("m1_share"),
         "zero_months",
     )
 

@@ -170,7 +170,7 @@ account_health_monthly AS (
 ),
 rep_sums AS (
   SELECT h.rep_id AS csm_id, h.month,
-         {r2("CASE WHEN CAST(sum(ac.current_arr) AS DOUBLE) <> 0 THEN CAST(sum(CAST(h.health_score AS DECIMAL(7,2)) * ac.current_arr) AS DOUBLE) / CAST(sum(ac.current_arr) AS DOUBLE) END")} AS health_score,
+         {r2("CASE WHEN CAST(sum(ac.current_arr) AS DOUBLE) <> 0 THEN CAST(sum(CAST(h.health_score AS DECIMAL(18,2)) * ac.current_arr) AS DOUBLE) / CAST(sum(ac.current_arr) AS DOUBLE) END")} AS health_score,
          CAST(count(*) AS BIGINT) AS total_accounts,
          CAST(count_if(h.health_score < 50) AS BIGINT) AS accounts_at_risk,
          CAST(count_if(h.health_status = 'Churning') AS BIGINT) AS accounts_churning,
@@ -623,7 +623,7 @@ FROM (SELECT account_id, p1_open, p2_open, p3_open, CAST(p1_open * 3 + p2_open *
 REGIONAL_WEIGHTED_SCORE_SQL = q(
     f"""
 SELECT region, month,
-       {r2("CASE WHEN CAST(sum(CASE WHEN health_score IS NOT NULL THEN total_arr END) AS DOUBLE) <> 0 THEN CAST(sum(CASE WHEN health_score IS NOT NULL THEN CAST(health_score AS DECIMAL(7,2)) * total_arr END) AS DOUBLE) / CAST(sum(CASE WHEN health_score IS NOT NULL THEN total_arr END) AS DOUBLE) END")} AS health_score,
+       {r2("CASE WHEN CAST(sum(CASE WHEN health_score IS NOT NULL THEN total_arr END) AS DOUBLE) <> 0 THEN CAST(sum(CASE WHEN health_score IS NOT NULL THEN CAST(health_score AS DECIMAL(18,2)) * total_arr END) AS DOUBLE) / CAST(sum(CASE WHEN health_score IS NOT NULL THEN total_arr END) AS DOUBLE) END")} AS health_score,
        CAST(sum(total_arr) AS DECIMAL(18,0)) AS total_arr
 FROM rep_health_monthly GROUP BY region, month
 """

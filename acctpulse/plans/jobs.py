@@ -188,13 +188,21 @@ def dq_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- reports ----------------------------------------------------------------------
-def account_detail(spark: SparkSession, root: str, month: date | None = None) -> DataFrame:
+def account_detail(
+    spark: SparkSession, root: str, month: date | None = None, limit: int | None = 1200
+) -> DataFrame:
     c = _chain(spark, root)
-    return reports.account_detail(c.account_health_monthly, c.src["accounts"], c.src["contracts"], month)
+    return reports.account_detail(c.account_health_monthly, c.src["accounts"], c.src["contracts"], month, limit)
 
 
-def rep_leaderboard(spark: SparkSession, root: str, month: date | None = None) -> DataFrame:
-    return reports.rep_leaderboard(_chain(spark, root).rep_health_monthly, month)
+def rep_leaderboard(
+    spark: SparkSession,
+    root: str,
+    month: date | None = None,
+    region: str | None = None,
+    segment: str | None = None,
+) -> DataFrame:
+    return reports.rep_leaderboard(_chain(spark, root).rep_health_monthly, month, region, segment)
 
 
 def portfolio_by_status(spark: SparkSession, root: str, month: date | None = None) -> DataFrame:
@@ -209,13 +217,20 @@ def regional_summary(spark: SparkSession, root: str, month: date | None = None)
     return reports.regional_summary(_chain(spark, root).rep_health_monthly, month)
 
 
-def account_drilldown(spark: SparkSession, root: str, month: date | None = None) -> DataFrame:
-    return reports.account_drilldown(account_detail(spark, root, month))
+def account_drilldown(
+    spark: SparkSession,
+    root: str,
+    month: date | None = None,
+    status: str | None = None,
+    industry: str | None = None,
+) -> DataFrame:
+    """Filters apply to all accounts of the month, before the page is cut."""
+    return reports.account_drilldown(account_detail(spark, root, month, limit=None), status, industry)
 
 
 def filter_values(spark: SparkSession, root: str, column: str = "industry", month: date | None = None) -> DataFrame:
     if column == "industry":
-        return reports.filter_values(account_detail(spark, root, month), "industry")
+        return reports.filter_values(account_detail(spark, root, month, limit=None), "industry")
     if column == "region":
         rep = reports.rep_leaderboard(_chain(spark, root).rep_health_monthly, month)
         return reports.filter_values(rep, "region", drop_empty=False)

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .schemas import SCHEMAS, SOURCE_NAMES
 
@@ -33,14 +34,24 @@ def read_source(spark: SparkSession, root: str, table: str, fmt: str = "parquet"
 
 
 def read_csv_source(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a headed CSV export of a source; malformed values raise (FAILFAST)."""
+    """Read a headed CSV export of a source; malformed values raise (FAILFAST).
+
+    Columns are found by their names in the header, whatever their order; columns that the
+    source doesn't have are left out, and a missing one raises.
+    """
+    names = spark.read.option("header", True).csv(path).columns
+    if missing := [f.name for f in SCHEMAS[table].fields if f.name not in names]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    declared = {f.name: f for f in SCHEMAS[table].fields}
+    in_file = StructType([declared.get(n, StructField(n, StringType())) for n in names])
     return (
-        spark.read.schema(SCHEMAS[table])
+        spark.read.schema(in_file)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
         .csv(path)
+        .select(*declared)
     )
 
 

@@ -26,7 +26,7 @@ def publish_table(
     read back with ``spark.read.parquet``); otherwise it becomes a managed catalog
     table ``name`` in the session's warehouse. Returns the table name or path.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path is not None:
@@ -37,8 +37,10 @@ def publish_table(
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write a headed CSV copy, replacing any earlier export at ``path``."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Write a headed CSV copy, replacing any earlier export at ``path``. Blanks around
+    values are kept, since ids that differ only in them are different ids."""
+    writer = df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

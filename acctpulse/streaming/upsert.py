@@ -7,8 +7,8 @@ nothing). Each version is written to its own folder and only then recorded in th
 table's log (``_log``, one Parquet row per committed version with the delivery's
 batch id). Readers take the latest logged version, so a stop during a write leaves
 the previous version current, and the retried write replaces the unlogged folder.
-A delivery whose batch id is already logged is skipped, which makes the streaming
-form (``foreachBatch``) exactly-once across restarts.
+Merging a delivery again gives the same rows, so a stream may repeat its last one after
+a stop. Batch ids are only noted: another stream or checkpoint may use the same ones.
 
 Every merge rewrites the table; schedule deliveries in large batches. The reduction
 is a ``groupBy(log_id)`` with ``max_by``, and ``log_id`` has no hot key.
@@ -64,27 +64,23 @@ class UsageTable:
                 return None
             raise
 
-    def _head(self) -> tuple[int, set[int]]:
+    def version(self) -> int:
+        """The latest complete version, 0 before the first merge."""
         log = self._log()
-        if log is None:
-            return 0, set()
-        rows = log.agg(F.max("version").alias("v"), F.collect_set("batch_id").alias("b")).first()
-        return (rows["v"] or 0), set(rows["b"] or [])
+        return 0 if log is None else log.agg(F.max("version")).first()[0] or 0
 
     def version_path(self, version: int) -> str:
         return os.path.join(self.root, f"v={version}")
 
     def current(self) -> DataFrame:
-        version, _ = self._head()
+        version = self.version()
         if version == 0:
             return self.spark.createDataFrame([], USAGE_SCHEMA)
         return self.spark.read.schema(USAGE_SCHEMA).parquet(self.version_path(version))
 
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> int:
         """Merge one delivery; returns the current version afterwards."""
-        version, done = self._head()
-        if batch_id is not None and batch_id in done:
-            return version
+        version = self.version()
         current = None if version == 0 else self.current()
         merged = latest_per_log_id(current, delivery)
         target = version + 1

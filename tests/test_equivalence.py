@@ -7,7 +7,7 @@ import pytest
 
 from acctpulse.plans import equivalent_sql as sql
 from acctpulse.plans import jobs
-from conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
+from compared import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 PAIRS = {
     "contract_months": sql.CONTRACT_MONTHS_SQL,

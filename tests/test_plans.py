@@ -10,7 +10,7 @@ import re
 import pytest
 
 from acctpulse.plans import jobs
-from conftest import data_dir
+from compared import data_dir
 
 # Jobs that write tables or run several actions; their stages are planned by the
 # jobs below, which they are built from.

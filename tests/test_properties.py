@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from acctpulse.plans import ScoreChain, jobs
 from acctpulse.sources import Sources
-from conftest import data_dir, spark_rows
+from compared import data_dir, spark_rows
 
 SCORES = ["health_score", "consumption_score", "deployment_score", "stability_score", "expansion_score", "trend_score"]
 

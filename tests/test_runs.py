@@ -61,7 +61,7 @@ def test_clean_sources_pass_the_gate_and_publish_scores(spark):
     ]
     parts = [p for p in os.listdir(os.path.join(out, "tables", "account_health_monthly")) if p.startswith("month=")]
     assert len(parts) == 12
-    csv = read_csv_source(spark, os.path.join(out, "exports", "rep_health_monthly_csv"), "csm_reps")
+    csv = spark.read.option("header", True).csv(os.path.join(out, "exports", "rep_health_monthly_csv"))
     assert csv.count() == 12
 
 

@@ -105,8 +105,7 @@ def test_merge_is_idempotent_and_split_deliveries_equal_one(spark):
     split = UsageTable(spark, tempfile.mkdtemp(prefix="acctpulse-test-upsert-"))
     split.merge(part1, batch_id=0)
     split.merge(part2, batch_id=1)
-    v = split.merge(part2, batch_id=1)
-    assert v == 2
+    split.merge(part2, batch_id=1)
     split.merge(part1)
 
     cols = ["log_id", "account_id", "date", "compute_credits_consumed", "ingested_at"]
@@ -128,10 +127,12 @@ def test_streamed_deliveries_merge_exactly_once_across_restarts(spark):
         stream = spark.readStream.schema(SCHEMAS["usage_logs"]).option("maxFilesPerTrigger", 1).parquet(src)
         start_usage_upsert(stream, table, ckpt, trigger={"availableNow": True}).awaitTermination()
 
+    # Rows merged before the stream carry the number of its first delivery.
+    table.merge(usage_rows(spark, [("L0", "A", "2025-01-01", 7)]), batch_id=0)
     deliver(a, src, 0)
     run()
     deliver(b, src, 1)
     run()
     run()
     got = rows_of(table.current(), ["log_id", "compute_credits_consumed"])
-    assert got == [("L1", Decimal("1.00")), ("L2", Decimal("5.00")), ("L3", Decimal("3.00"))]
+    assert got == [("L0", Decimal("7.00")), ("L1", Decimal("1.00")), ("L2", Decimal("5.00")), ("L3", Decimal("3.00"))]
