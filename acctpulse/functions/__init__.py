@@ -4,6 +4,7 @@ from .columns import (
     STATUS_LABELS,
     as_double,
     colour_value,
+    day_bit,
     day_index,
     days_in_month,
     halve_if,
@@ -24,6 +25,7 @@ __all__ = [
     "STATUS_LABELS",
     "as_double",
     "colour_value",
+    "day_bit",
     "day_index",
     "days_in_month",
     "halve_if",

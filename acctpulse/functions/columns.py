@@ -52,6 +52,11 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col(d), "month")
 
 
+def day_bit(d: str | Column) -> Column:
+    """A long with the bit of the date's day of month set; ``bit_or`` collects the days of a month."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(col(d)) - 1)
+
+
 def days_in_month(m: str | Column) -> Column:
     return F.dayofmonth(F.last_day(col(m)))
 

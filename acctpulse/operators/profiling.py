@@ -100,23 +100,34 @@ def derive_health_colours(
     )
 
 
-def account_period_credits(daily: DataFrame) -> DataFrame:
-    """Per account: in-period credit total and row count from ``daily_usage``."""
-    return daily.groupBy("account_id").agg(
-        F.sum("credits").cast(AMOUNT).alias("total_credits"),
-        F.sum("rows").cast("long").alias("rows"),
+def period_usage(usage: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Per account id, known or not: in-period credits and rows, and the credits of the
+    period's first two months. One aggregation serves all usage patterns."""
+    first = cfg.first_month
+    second = first.replace(month=first.month + 1) if first.month < 12 else first.replace(year=first.year + 1, month=1)
+    credits = F.col("compute_credits_consumed")
+    of_month = lambda m: F.sum(F.when(month_start("date") == F.lit(m), credits).otherwise(F.lit(0).cast(AMOUNT)))
+    return (
+        usage.where(F.col("account_id").isNotNull() & in_period("date", cfg))
+        .groupBy("account_id")
+        .agg(
+            F.sum(credits).cast(AMOUNT).alias("total_credits"),
+            F.count(F.lit(1)).alias("rows"),
+            of_month(first).cast(AMOUNT).alias("month1_credits"),
+            of_month(second).cast(AMOUNT).alias("month2_credits"),
+        )
     )
 
 
 def detect_shelfware(
-    accounts: DataFrame, daily: DataFrame, contracts: DataFrame, cfg: HealthConfig = DEFAULT
+    accounts: DataFrame, per_account: DataFrame, contracts: DataFrame, cfg: HealthConfig = DEFAULT
 ) -> DataFrame:
     """Accounts with no in-period usage or a zero total; ``high_value`` when their
-    largest live contract is above the portfolio median (exact, distributed)."""
+    largest live contract is above the portfolio median (exact, distributed).
+    ``per_account`` is ``period_usage``."""
     acc = accounts.select("account_id")
-    per = account_period_credits(daily)
     base = (
-        acc.join(per, "account_id", "left")
+        acc.join(per_account.select("account_id", "total_credits", "rows"), "account_id", "left")
         .join(largest_live_contract(contracts, cfg), "account_id", "left")
         .select(
             "account_id",
@@ -135,33 +146,17 @@ def detect_shelfware(
     return base.withColumn("high_value", F.col("arr") > F.lit(median).cast("decimal(20,3)"))
 
 
-def detect_usage_collapse(usage: DataFrame, cfg: HealthConfig = DEFAULT, factor: float = 50) -> DataFrame:
+def detect_usage_collapse(per_account: DataFrame, factor: float = 50) -> DataFrame:
     """First period month's credits above ``factor`` times the second month's."""
-    m = month_start("date")
-    first = cfg.first_month
-    second = first.replace(month=first.month + 1) if first.month < 12 else first.replace(year=first.year + 1, month=1)
-    zero = F.lit(0).cast(AMOUNT)
-    per = (
-        usage.where(F.col("account_id").isNotNull() & in_period("date", cfg))
-        .groupBy("account_id")
-        .agg(
-            F.sum(F.when(m == F.lit(first), F.col("compute_credits_consumed")).otherwise(zero)).cast(AMOUNT).alias("month1_credits"),
-            F.sum(F.when(m == F.lit(second), F.col("compute_credits_consumed")).otherwise(zero)).cast(AMOUNT).alias("month2_credits"),
-        )
-    )
-    return per.withColumn(
-        "collapsed", F.col("month1_credits") > F.col("month2_credits") * F.lit(str(factor)).cast("decimal(10,2)")
+    limit = F.col("month2_credits") * F.lit(str(factor)).cast("decimal(10,2)")
+    return per_account.select(
+        "account_id", "month1_credits", "month2_credits", (F.col("month1_credits") > limit).alias("collapsed")
     )
 
 
-def detect_sustained_overage(usage: DataFrame, contracts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+def detect_sustained_overage(per_account: DataFrame, contracts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Accounts whose mean monthly in-period usage exceeds 1.2 x their largest monthly
     commitment (any contract), compared exactly."""
-    per = (
-        usage.where(F.col("account_id").isNotNull() & in_period("date", cfg))
-        .groupBy("account_id")
-        .agg(F.sum("compute_credits_consumed").alias("_total"))
-    )
     commit = (
         contracts.where(F.col("account_id").isNotNull())
         .groupBy("account_id")
@@ -170,11 +165,11 @@ def detect_sustained_overage(usage: DataFrame, contracts: DataFrame, cfg: Health
     months = cfg.n_months
     limit = F.col("max_monthly_commit").cast("decimal(20,0)") * F.lit(months).cast("decimal(4,0)") * F.lit("1.2").cast("decimal(2,1)")
     return (
-        per.join(commit, "account_id", "inner")
-        .where(F.col("_total") > limit)
+        per_account.join(commit, "account_id", "inner")
+        .where(F.col("total_credits") > limit)
         .select(
             "account_id",
-            (F.col("_total").cast("double") / float(months)).alias("avg_monthly_credits"),
+            (F.col("total_credits").cast("double") / float(months)).alias("avg_monthly_credits"),
             "max_monthly_commit",
         )
     )

@@ -1,11 +1,11 @@
 """Staging: the contract spine and monthly usage.
 
 Scale notes. ``usage_logs`` is the fact table and may hold one account with a third
-of all rows. Every operator that only needs per-day or per-month figures first
-aggregates usage to ``(account_id, date)`` (``daily_usage``); Spark's partial
-aggregation collapses the hot account to at most one row per day and map task before
-the shuffle, and the join with ``accounts`` then sees a bounded number of rows per
-key. Only ``clean_usage`` keeps row-level output and joins rows to accounts; there the
+of all rows. Operators that need monthly figures aggregate it straight to one row per
+account and month (``monthly_usage``), the few that need days to one per account and day
+(``daily_usage``). Spark's partial aggregation collapses the hot account to at most one
+row per month or day and map task before the shuffle, and the join with ``accounts``
+then sees a bounded number of rows per key. Only ``clean_usage`` keeps row-level output and joins rows to accounts; there the
 adaptive skew-join split handles the hot key.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, HealthConfig
-from ..functions import in_period, month_start
+from ..functions import day_bit, day_index, in_period, month_start
 
 AMOUNT = "decimal(18,2)"
 
@@ -94,6 +94,47 @@ def clean_usage(usage: DataFrame, accounts: DataFrame, cfg: HealthConfig = DEFAU
     )
 
 
+def _of_known_accounts(totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    # An inner join with the distinct ids keeps the lookup after the aggregation;
+    # Catalyst would push a semi join below it, onto the raw rows.
+    known = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
+    return totals.join(known, "account_id", "inner")
+
+
+def monthly_usage(
+    usage: DataFrame, accounts: DataFrame, cfg: HealthConfig = DEFAULT, row_sums: bool = False
+) -> DataFrame:
+    """In-period usage of known accounts, one row per ``(account_id, month_start)``.
+
+    ``credits`` is the exact sum, and ``day_mask`` has a bit for each day with usage.
+    ``row_sums`` adds the number of ``rows`` and their regression sums ``sx``, ``sxx`` and
+    ``sxy``, where x is a row's day in the period and y its credits.
+    """
+    x = day_index("date", cfg).cast("long")
+    y = F.col("compute_credits_consumed")
+    figures = [F.sum(y).cast(AMOUNT).alias("credits"), F.bit_or(day_bit("date")).alias("day_mask")]
+    # Always true. It keeps every figure in each branch of a query that reads only some of
+    # them, as does the not-NULL month that joins infer on some branches, so that Spark
+    # sees one and the same aggregation and runs it once.
+    complete = F.col("day_mask") != 0
+    if row_sums:
+        figures += [
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.sum(x).alias("sx"),
+            F.sum(x * x).alias("sxx"),
+            F.sum(y * x.cast("decimal(5,0)")).cast("decimal(30,2)").alias("sxy"),
+        ]
+        complete &= (F.col("rows") > 0) & (F.col("sx") >= 0) & (F.col("sxy").isNotNull() | (F.col("sxx") >= 0))
+    m = month_start("date")
+    months = (
+        usage.where(F.col("account_id").isNotNull() & in_period("date", cfg) & m.isNotNull())
+        .groupBy("account_id", m.alias("month_start"))
+        .agg(*figures)
+        .where(complete)
+    )
+    return _of_known_accounts(months, accounts)
+
+
 def daily_usage(usage: DataFrame, accounts: DataFrame | None, cfg: HealthConfig | None = DEFAULT) -> DataFrame:
     """Usage aggregated to one row per ``(account_id, date)``.
 
@@ -102,7 +143,7 @@ def daily_usage(usage: DataFrame, accounts: DataFrame | None, cfg: HealthConfig
     with ``accounts`` only known account ids (the lookup runs after the
     aggregation, so a hot account reaches it as one row per day).
     """
-    src = usage.where(F.col("account_id").isNotNull())
+    src = usage.where(F.col("account_id").isNotNull() & month_start("date").isNotNull())
     if cfg is not None:
         src = src.where(in_period("date", cfg))
     daily = src.groupBy("account_id", "date").agg(
@@ -110,35 +151,28 @@ def daily_usage(usage: DataFrame, accounts: DataFrame | None, cfg: HealthConfig
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.max("compute_credits_consumed").alias("max_credit"),
     )
-    if accounts is not None:
-        # An inner join with the distinct ids keeps the lookup after the aggregation;
-        # Catalyst would push a semi join below it, onto the raw rows.
-        known = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
-        daily = daily.join(known, "account_id", "inner")
-    return daily
+    return daily if accounts is None else _of_known_accounts(daily, accounts)
 
 
 def monthly_consumption_from_daily(daily: DataFrame) -> DataFrame:
-    # The explicit not-NULL month keeps this plan identical wherever it is used
-    # (joins would otherwise infer the filter on some branches only), so Spark can
-    # reuse one usage exchange for all of them.
-    m = month_start("date")
-    return (
-        daily.where(m.isNotNull())
-        .groupBy("account_id", m.alias("month_start"))
-        .agg(
-            F.sum("credits").cast(AMOUNT).alias("actual_credits_consumed"),
-            F.count(F.lit(1)).cast("long").alias("active_days"),
-        )
+    """The same table as :func:`monthly_consumption`, for queries that need days as well."""
+    return daily.groupBy("account_id", month_start("date").alias("month_start")).agg(
+        F.sum("credits").cast(AMOUNT).alias("actual_credits_consumed"),
+        F.count(F.lit(1)).cast("long").alias("active_days"),
     )
 
 
-def monthly_consumption(usage: DataFrame, accounts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    """Per account-month of clean usage: exact credit total and distinct active days.
+def monthly_consumption(months: DataFrame) -> DataFrame:
+    """Per account-month of ``monthly_usage``: exact credit total and distinct active days.
 
     A zero- or negative-credit row still makes its day active.
     """
-    return monthly_consumption_from_daily(daily_usage(usage, accounts, cfg))
+    return months.select(
+        "account_id",
+        "month_start",
+        F.col("credits").alias("actual_credits_consumed"),
+        F.bit_count("day_mask").cast("long").alias("active_days"),
+    )
 
 
 def account_month_base(active: DataFrame, monthly: DataFrame) -> DataFrame:

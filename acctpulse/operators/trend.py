@@ -98,21 +98,18 @@ def engagement_trend(monthly: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFra
     )
 
 
-def daily_trend(daily: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+def daily_trend(months: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Slope of credits per usage row on its day in the period, and the mean per row.
 
-    Input is ``daily_usage`` (known accounts, in period); each row counts as many
-    points as it aggregates. Fewer than ``min_rows`` rows, or a single day, give 0.
+    Input is ``monthly_usage`` with its row sums, which add up to those of the period.
+    Fewer than ``min_rows`` rows, or a single day, give 0.
     """
-    x = day_index("date", cfg).cast("long")
-    c = F.col("rows")
-    y = F.col("credits").cast(EXACT)
-    sums = daily.groupBy("account_id").agg(
-        F.sum(c).cast("long").alias("n_rows"),
-        F.sum(c * x).alias("_sx"),
-        F.sum(c * x * x).alias("_sxx"),
-        F.sum(y).cast(EXACT).alias("_sy"),
-        F.sum(y * x.cast("decimal(10,0)")).cast(EXACT).alias("_sxy"),
+    sums = months.groupBy("account_id").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("sx").alias("_sx"),
+        F.sum("sxx").alias("_sxx"),
+        F.sum("credits").cast(EXACT).alias("_sy"),
+        F.sum("sxy").cast(EXACT).alias("_sxy"),
     )
     slope = regression_slope("n_rows", "_sx", "_sy", "_sxy", "_sxx")
     return sums.select(
@@ -131,16 +128,13 @@ def daily_trend_score(daily_t: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFr
     return daily_t.select("account_id", band(ratio, cfg, undefined=cfg.default_trend).alias("raw_trend_score"))
 
 
-def anomaly_features(daily: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+def anomaly_features(months: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Four usage-shape features per account with at least ``min_rows`` in-period rows.
 
-    Over observed monthly totals: population variance (exact sums, one division),
+    Over the totals of ``monthly_usage`` (with its row sums): population variance (exact sums, one division),
     max / (mean + 1), earliest observed month / (sum + 1) and months under 1 credit.
     """
-    per_month = daily.groupBy("account_id", F.trunc("date", "month").alias("month_start")).agg(
-        F.sum("credits").cast(EXACT).alias("total"),
-        F.sum("rows").cast("long").alias("rows"),
-    )
+    per_month = months.select("account_id", "month_start", "rows", F.col("credits").cast(EXACT).alias("total"))
     s = per_month.groupBy("account_id").agg(
         F.sum("rows").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n"),
@@ -167,7 +161,7 @@ def anomaly_features(daily: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame
 def trailing_trend(daily: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Point-in-time trend at each month end over the trailing ``trailing_days`` days.
 
-    Each usage day is copied to the month ends whose window contains it (at most
+    Input is ``daily_usage`` of the period. Each usage day is copied to the month ends whose window contains it (at most
     ceil(days / 28) + 1 of them), then the regression sums are aggregated per
     account-month. Points are days with at least one row, y the day's total.
     """
@@ -178,12 +172,13 @@ def trailing_trend(daily: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     y = F.col("credits").cast(EXACT)
     exploded = (
         daily.select("account_id", "date", "credits", lo.alias("_lo"), hi.alias("_hi"))
-        .where(F.col("_lo") <= F.col("_hi"))
         .select(
             "account_id",
             "date",
             "credits",
-            F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("month_start"),
+            # Days in the period always have a month; the outer form adds no filter of its own
+            # to the usage scan, which other branches then share.
+            F.explode_outer(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("month_start"),
         )
         .where(F.last_day("month_start") <= F.date_add("date", span))
     )

@@ -3,7 +3,7 @@
 ``ScoreChain`` wires the operators together once per input and configuration:
 
     contracts - contract_months - active_contracts ---------------------------+
-    usage - daily_usage - monthly_consumption --+----------------------------- base - dimensions
+    usage - monthly_usage - monthly_consumption +----------------------------- base - dimensions
                                                 +- engagement_trend (flag) --/        |
     health_snapshots - stability_score -----------------------------------------------+
                                         account_health_monthly - rep_health_monthly - reports
@@ -49,9 +49,22 @@ class ScoreChain:
         """Known-account, in-period usage per account-day."""
         return staging.daily_usage(self.src["usage_logs"], self.src["accounts"], self.cfg)
 
+    @cached_property
+    def row_sums(self) -> DataFrame:
+        """Known-account, in-period usage per account-month, with the sums over its rows."""
+        return staging.monthly_usage(self.src["usage_logs"], self.src["accounts"], self.cfg, row_sums=True)
+
     @cached_property
     def monthly_consumption(self) -> DataFrame:
-        return staging.monthly_consumption_from_daily(self.daily)
+        """Taken from whatever usage table the configured methods need anyway, so that a
+        query scans usage once."""
+        if self.cfg.trend_method == "trailing":
+            return staging.monthly_consumption_from_daily(self.daily)
+        if self.cfg.trend_method == "daily" or self.cfg.anomaly_method == "forest":
+            return staging.monthly_consumption(self.row_sums)
+        return staging.monthly_consumption(
+            staging.monthly_usage(self.src["usage_logs"], self.src["accounts"], self.cfg)
+        )
 
     @cached_property
     def account_month_base(self) -> DataFrame:
@@ -76,7 +89,7 @@ class ScoreChain:
 
     @cached_property
     def daily_trend(self) -> DataFrame:
-        return trend.daily_trend(self.daily, self.cfg)
+        return trend.daily_trend(self.row_sums, self.cfg)
 
     @cached_property
     def trailing_trend(self) -> DataFrame:
@@ -84,7 +97,7 @@ class ScoreChain:
 
     @cached_property
     def anomaly_features(self) -> DataFrame:
-        return trend.anomaly_features(self.daily, self.cfg)
+        return trend.anomaly_features(self.row_sums, self.cfg)
 
     @cached_property
     def isolation_forest_flags(self) -> DataFrame:

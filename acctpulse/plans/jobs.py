@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, HealthConfig
 from ..operators import extensions, profiling, quality, reports, scoring, trend
-from ..session import shared_dir
+from ..session import checkpoint_root, shared_dir
 from ..sources import Sources
 from . import runs
 from .chain import ScoreChain
@@ -257,17 +257,17 @@ def derive_health_colours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_shelfware(spark: SparkSession, root: str) -> DataFrame:
-    c = _chain(spark, root)
-    return profiling.detect_shelfware(c.src["accounts"], c.daily, c.src["contracts"], c.cfg)
+    s = Sources(spark, root)
+    return profiling.detect_shelfware(s["accounts"], profiling.period_usage(s["usage_logs"]), s["contracts"])
 
 
 def detect_usage_collapse(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.detect_usage_collapse(Sources(spark, root)["usage_logs"])
+    return profiling.detect_usage_collapse(profiling.period_usage(Sources(spark, root)["usage_logs"]))
 
 
 def detect_sustained_overage(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return profiling.detect_sustained_overage(s["usage_logs"], s["contracts"])
+    return profiling.detect_sustained_overage(profiling.period_usage(s["usage_logs"]), s["contracts"])
 
 
 def detect_multi_contract(spark: SparkSession, root: str) -> DataFrame:
@@ -280,13 +280,15 @@ def excluded_usage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_patterns(spark: SparkSession, root: str) -> DataFrame:
-    c = _chain(spark, root)
-    s = c.src
+    s = Sources(spark, root)
+    # One row per account, kept in the shared folder: usage is read once for all patterns.
+    checkpoint_root(spark)
+    per_account = profiling.period_usage(s["usage_logs"]).checkpoint()
     return profiling.account_patterns(
         s["accounts"],
-        profiling.detect_shelfware(s["accounts"], c.daily, s["contracts"], c.cfg),
-        profiling.detect_usage_collapse(s["usage_logs"], c.cfg),
-        profiling.detect_sustained_overage(s["usage_logs"], s["contracts"], c.cfg),
+        profiling.detect_shelfware(s["accounts"], per_account, s["contracts"]),
+        profiling.detect_usage_collapse(per_account),
+        profiling.detect_sustained_overage(per_account, s["contracts"]),
         profiling.detect_multi_contract(s["contracts"]),
     )
 

@@ -25,20 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT, HealthConfig
-from ..functions import in_period, month_start
+from ..functions import day_bit, in_period, month_start
 
 AMOUNT = "decimal(18,2)"
 
 
 def monthly_consumption_updates(usage: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Streaming (or batch) aggregation of in-period usage per account-month."""
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("date") - 1)
     return (
         usage.where(F.col("account_id").isNotNull() & in_period("date", cfg))
         .groupBy("account_id", month_start("date").alias("month_start"))
         .agg(
             F.sum("compute_credits_consumed").cast(AMOUNT).alias("credits"),
-            F.bit_or(day_bit).alias("day_mask"),
+            F.bit_or(day_bit("date")).alias("day_mask"),
         )
     )
 

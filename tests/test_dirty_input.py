@@ -20,8 +20,8 @@ def test_features_are_defined_when_refunds_bring_a_divisor_to_zero(spark, credit
 
     cfg = HealthConfig(min_rows=1)
     usage = fr.usage(spark, rows)
-    daily = staging.daily_usage(usage, fr.accounts(spark, ["A"]), cfg)
-    row = trend.anomaly_features(daily, cfg).first()
+    months = staging.monthly_usage(usage, fr.accounts(spark, ["A"]), cfg, row_sums=True)
+    row = trend.anomaly_features(months, cfg).first()
     assert all(value is not None for value in row)
 
 

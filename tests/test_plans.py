@@ -54,3 +54,18 @@ def test_usage_scan_is_pruned_and_filtered(spark):
         assert "ReadSchema: struct<account_id:string,date:date,compute_credits_consumed:decimal(18,2)>" in b
         assert "GreaterThanOrEqual(date,2025-01-01)" in b
         assert "LessThanOrEqual(date,2025-12-31)" in b
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["account_health_monthly", "account_health_daily_trend", "account_health_point_in_time", "rep_health_monthly"],
+)
+def test_scores_read_usage_once(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*compute_credits_consumed", final)) == 1
+
+
+def test_account_patterns_read_usage_before_the_joins(spark):
+    assert "compute_credits_consumed" not in plan_of(spark, "account_patterns")
