@@ -162,11 +162,8 @@ def monthly_consumption_from_daily(daily: DataFrame) -> DataFrame:
     )
 
 
-def monthly_consumption(months: DataFrame) -> DataFrame:
-    """Per account-month of ``monthly_usage``: exact credit total and distinct active days.
-
-    A zero- or negative-credit row still makes its day active.
-    """
+def monthly_consumption_from_months(months: DataFrame) -> DataFrame:
+    """The same table from ``monthly_usage``."""
     return months.select(
         "account_id",
         "month_start",
@@ -175,6 +172,14 @@ def monthly_consumption(months: DataFrame) -> DataFrame:
     )
 
 
+def monthly_consumption(usage: DataFrame, accounts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Per account-month of clean usage: exact credit total and distinct active days.
+
+    A zero- or negative-credit row still makes its day active.
+    """
+    return monthly_consumption_from_months(monthly_usage(usage, accounts, cfg))
+
+
 def account_month_base(active: DataFrame, monthly: DataFrame) -> DataFrame:
     """Usage on the contract spine; account-months without usage get 0 and 0."""
     m = monthly.select(

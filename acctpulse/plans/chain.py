@@ -61,10 +61,8 @@ class ScoreChain:
         if self.cfg.trend_method == "trailing":
             return staging.monthly_consumption_from_daily(self.daily)
         if self.cfg.trend_method == "daily" or self.cfg.anomaly_method == "forest":
-            return staging.monthly_consumption(self.row_sums)
-        return staging.monthly_consumption(
-            staging.monthly_usage(self.src["usage_logs"], self.src["accounts"], self.cfg)
-        )
+            return staging.monthly_consumption_from_months(self.row_sums)
+        return staging.monthly_consumption(self.src["usage_logs"], self.src["accounts"], self.cfg)
 
     @cached_property
     def account_month_base(self) -> DataFrame:

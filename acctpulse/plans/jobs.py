@@ -340,12 +340,12 @@ def renewal_precision(spark: SparkSession, root: str) -> DataFrame:
 
 # -- full runs --------------------------------------------------------------------
 def load_sources(spark: SparkSession, root: str) -> DataFrame:
-    return runs.load_sources(spark, root, shared_dir(spark, "acctpulse", "sources"))
+    return runs.load_sources(spark, root, shared_dir(spark, "acctpulse", "sources", fresh=True))
 
 
 def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
     outcome = runs.data_quality_run(
-        Sources(spark, root), shared_dir(spark, "acctpulse", "quality"), runs.now_utc()
+        Sources(spark, root), shared_dir(spark, "acctpulse", "quality", fresh=True), runs.now_utc()
     )
     return outcome.report
 
@@ -353,7 +353,7 @@ def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
 def health_scoring_run(spark: SparkSession, root: str) -> DataFrame:
     """The scoring run with the quality gate overridden: the run still evaluates and
     logs the gate, but scores inputs that fail it."""
-    out = shared_dir(spark, "acctpulse", "scoring")
+    out = shared_dir(spark, "acctpulse", "scoring", fresh=True)
     return runs.health_scoring_run(
         Sources(spark, root), out + "/tables", override=True, export_dir=out + "/exports"
     )

@@ -1,7 +1,7 @@
 """End-to-end runs: loading sources, the data-quality run and the monthly scoring run.
 
-Published tables are Parquet folders under a publish root (one folder per table,
-fully replaced on every run). The score outputs are partitioned by month so that the
+Published tables are Parquet folders under a publish root, and can be read by name once a
+run has written them all. Give each run a new root, so that earlier results stay readable. The score outputs are partitioned by month so that the
 reports read a single partition.
 """
 
@@ -19,7 +19,7 @@ from ..config import DEFAULT, HealthConfig
 from ..operators import quality
 from ..operators.scoring import AHM_COLUMNS, REP_COLUMNS
 from ..session import checkpoint_root
-from ..sources import SOURCE_NAMES, Sources, export_csv, export_json, publish_table, source_row_counts
+from ..sources import SOURCE_NAMES, Sources, export_csv, export_json, name_table, publish_table, source_row_counts
 from .chain import ScoreChain
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ class DataQualityError(RuntimeError):
 
 def load_sources(spark: SparkSession, root: str, publish_root: str, fmt: str = "parquet") -> DataFrame:
     """Read the ten sources with declared schemas, keep every row, publish each as
-    ``publish_root/<name>`` (replacing the earlier version) and return one row count
+    ``publish_root/<name>`` and as table ``<name>`` of the catalog, and return one row count
     per source, counted on the published tables."""
     src = Sources(spark, root, fmt)
     published = {}
@@ -39,6 +39,8 @@ def load_sources(spark: SparkSession, root: str, publish_root: str, fmt: str = "
         path = os.path.join(publish_root, name)
         publish_table(src[name], name, path=path)
         published[name] = spark.read.parquet(path)
+    for name in published:
+        name_table(spark, name, os.path.join(publish_root, name))
     return source_row_counts(published)
 
 
@@ -149,6 +151,8 @@ def health_scoring_run(
     ahm = stage("account_health_monthly", partition_by=["month"], also=("scores_with_arr",)).select(*AHM_COLUMNS)
     chain.__dict__["account_health_monthly"] = chain.__dict__["scores_with_arr"] = ahm
     rep = stage("rep_health_monthly").select(*REP_COLUMNS)
+    for name in (*STAGES, "account_health_monthly", "rep_health_monthly"):
+        name_table(spark, name, os.path.join(publish_root, name))
     if export_dir is not None:
         export_csv(ahm, os.path.join(export_dir, "account_health_monthly_csv"))
         export_csv(rep, os.path.join(export_dir, "rep_health_monthly_csv"))

@@ -2,7 +2,7 @@
 
 from .readers import Sources, read_csv_source, read_source, read_table
 from .schemas import SCHEMAS, SCORING_SOURCES, SOURCE_NAMES
-from .sinks import export_csv, export_json, publish_table, source_row_counts
+from .sinks import export_csv, export_json, name_table, publish_table, source_row_counts
 
 __all__ = [
     "SCHEMAS",
@@ -11,6 +11,7 @@ __all__ = [
     "Sources",
     "export_csv",
     "export_json",
+    "name_table",
     "publish_table",
     "read_csv_source",
     "read_source",

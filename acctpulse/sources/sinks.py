@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,15 @@ def publish_table(
     return name
 
 
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let ``name`` in the session's catalog stand for the Parquet table at ``path``.
+
+    It becomes a view: replaced in one step and owning no files, so until a run has written
+    its new table the name reads the earlier one. A real table of that name is an error.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a headed CSV copy, replacing any earlier export at ``path``. Blanks around
     values are kept, since ids that differ only in them are different ids."""

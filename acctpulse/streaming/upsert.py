@@ -1,24 +1,24 @@
 """A current usage table with one row per ``log_id``, the latest arrival winning.
 
-Deliveries are merged into versioned snapshots: version ``n + 1`` is the union of
-version ``n`` and the delivery, reduced per ``log_id`` to the row with the greatest
-``ingested_at`` (on a tie the stored row stays, so replaying a delivery changes
-nothing). Each version is written to its own folder and only then recorded in the
-table's log (``_log``, one Parquet row per committed version with the delivery's
-batch id). Readers take the latest logged version, so a stop during a write leaves
-the previous version current, and the retried write replaces the unlogged folder.
-Merging a delivery again gives the same rows, so a stream may repeat its last one after
-a stop. Batch ids are only noted: another stream or checkpoint may use the same ones.
-
-Every merge rewrites the table; schedule deliveries in large batches. The reduction
-is a ``groupBy(log_id)`` with ``max_by``, and ``log_id`` has no hot key.
+A merge writes one delivery, reduced to its latest row per ``log_id``, to a new folder and
+only then records it in the table's log (``_log``, one Parquet row per merge). Readers take
+the recorded deliveries together and keep the row with the greatest ``ingested_at``; on a
+tie the row merged first stays, so replaying a delivery changes nothing and a stream may
+repeat its last one after a stop. Batch ids are only noted: another stream or checkpoint
+may use the same ones.
+
+After ``compact_after`` deliveries the next merge writes the whole table, which readers then
+start from. Files are never removed here, since a reader may still use them; folders that
+the log names before its last whole table can be deleted when no reader needs them.
+The reduction is a ``groupBy(log_id)`` with ``max_by``, and ``log_id`` has no hot key.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,15 +33,19 @@ LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), False),
         T.StructField("batch_id", T.LongType(), True),
         T.StructField("rows", T.LongType(), False),
+        T.StructField("folder", T.StringType(), False),
+        T.StructField("whole", T.BooleanType(), False),
     ]
 )
 
 
-def latest_per_log_id(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Reduce stored rows and a delivery to one row per log_id, latest arrival first;
-    a delivered row only replaces a stored one that arrived strictly earlier."""
-    new = delivery.select(*COLUMNS).withColumn("_rank", F.lit(0))
-    rows = new if current is None else current.select(*COLUMNS).withColumn("_rank", F.lit(1)).unionByName(new)
+def latest_per_log_id(*parts: DataFrame) -> DataFrame:
+    """Reduce usage tables to one row per log_id, the latest arrival; of rows that arrived
+    at the same time, the one of the earliest table stays."""
+    rows = None
+    for place, part in enumerate(parts):
+        part = part.select(*COLUMNS).withColumn("_rank", F.lit(-place))
+        rows = part if rows is None else rows.unionByName(part)
     best = rows.groupBy("log_id").agg(
         F.max_by(F.struct(*[c for c in COLUMNS if c != "log_id"]), F.struct("ingested_at", "_rank")).alias("r")
     )
@@ -49,11 +53,12 @@ def latest_per_log_id(current: DataFrame | None, delivery: DataFrame) -> DataFra
 
 
 class UsageTable:
-    """The versioned current-usage table under ``root``."""
+    """The current usage table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 20):
         self.spark = spark
         self.root = root
+        self.compact_after = compact_after
         self.log_path = os.path.join(root, "_log")
 
     def _log(self) -> DataFrame | None:
@@ -64,31 +69,35 @@ class UsageTable:
                 return None
             raise
 
-    def version(self) -> int:
-        """The latest complete version, 0 before the first merge."""
+    def _merged(self) -> list[Row]:
+        """Log rows from the last whole table on, ``compact_after`` + 1 at most."""
         log = self._log()
-        return 0 if log is None else log.agg(F.max("version")).first()[0] or 0
+        if log is None:
+            return []
+        last = log.where("whole").agg(F.max("version")).first()[0]
+        return log.where(F.col("version") >= last).orderBy("version").collect()
 
-    def version_path(self, version: int) -> str:
-        return os.path.join(self.root, f"v={version}")
+    def _parts(self, merged: list[Row]) -> list[DataFrame]:
+        return [self.spark.read.schema(USAGE_SCHEMA).parquet(os.path.join(self.root, m["folder"])) for m in merged]
 
     def current(self) -> DataFrame:
-        version = self.version()
-        if version == 0:
+        parts = self._parts(self._merged())
+        if not parts:
             return self.spark.createDataFrame([], USAGE_SCHEMA)
-        return self.spark.read.schema(USAGE_SCHEMA).parquet(self.version_path(version))
+        return parts[0] if len(parts) == 1 else latest_per_log_id(*parts)
 
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> int:
-        """Merge one delivery; returns the current version afterwards."""
-        version = self.version()
-        current = None if version == 0 else self.current()
-        merged = latest_per_log_id(current, delivery)
-        target = version + 1
-        merged.write.mode("overwrite").parquet(self.version_path(target))
-        written = self.spark.read.parquet(self.version_path(target)).count()
-        entry = self.spark.createDataFrame([(target, batch_id, written)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return target
+        """Merge one delivery; returns the table's version afterwards."""
+        merged = self._merged()
+        version = merged[-1]["version"] + 1 if merged else 1
+        whole = not merged or len(merged) > self.compact_after
+        rows = latest_per_log_id(*(self._parts(merged) if whole else []), delivery)
+        folder = f"v={version}-{uuid.uuid4().hex}"
+        path = os.path.join(self.root, folder)
+        rows.write.parquet(path)
+        entry = (version, batch_id, self.spark.read.parquet(path).count(), folder, whole)
+        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
 
 
 def start_usage_upsert(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import frames as fr
 from acctpulse.operators import quality
-from acctpulse.plans import data_quality_run, health_scoring_run
+from acctpulse.plans import data_quality_run, health_scoring_run, jobs
 from acctpulse.plans.runs import DataQualityError, load_sources
 from acctpulse.sources import SCHEMAS, SOURCE_NAMES, Sources, export_csv, publish_table, read_csv_source
 
@@ -123,6 +123,18 @@ def test_sources_round_trip_through_csv_and_published_tables(spark):
     assert set(counts) == set(SOURCE_NAMES)
 
 
+def test_tables_are_read_by_name_and_earlier_results_stay(spark):
+    small, large = write_sources(spark, CLEAN_USAGE[:1]), write_sources(spark, CLEAN_USAGE)
+    first = jobs.load_sources(spark, small)
+    assert spark.table("usage_logs").count() == 1
+    jobs.load_sources(spark, large)
+    assert spark.table("usage_logs").count() == 3
+    assert {r["table_name"]: r["row_count"] for r in first.collect()}["usage_logs"] == 1
+
+    jobs.health_scoring_run(spark, large)
+    assert spark.table("account_health_monthly").count() == 24
+
+
 def test_csv_with_a_malformed_date_fails_the_read(spark):
     folder = tempfile.mkdtemp(prefix="acctpulse-test-badcsv-")
     with open(os.path.join(folder, "part.csv"), "w") as f:

@@ -136,3 +136,15 @@ def test_streamed_deliveries_merge_exactly_once_across_restarts(spark):
     run()
     got = rows_of(table.current(), ["log_id", "compute_credits_consumed"])
     assert got == [("L0", Decimal("7.00")), ("L1", Decimal("1.00")), ("L2", Decimal("5.00")), ("L3", Decimal("3.00"))]
+
+
+def test_deliveries_are_stored_alone_until_the_table_is_written_whole(spark):
+    table = UsageTable(spark, tempfile.mkdtemp(prefix="acctpulse-test-upsert-"), compact_after=2)
+    for i in range(5):
+        delivery = [("L", "A", "2025-01-01", i, f"2025-02-0{i + 1}T00:00:00"), (f"L{i}", "A", "2025-01-01", i)]
+        assert table.merge(usage_rows(spark, delivery)) == i + 1
+    log = spark.read.parquet(table.log_path).orderBy("version").collect()
+    assert [r["whole"] for r in log] == [True, False, False, True, False]
+    assert [r["rows"] for r in log] == [2, 2, 2, 5, 2]
+    got = dict(rows_of(table.current(), ["log_id", "compute_credits_consumed"]))
+    assert got == {"L": Decimal("4.00"), **{f"L{i}": Decimal(f"{i}.00") for i in range(5)}}
