@@ -32,7 +32,7 @@ WINDOWS_AT_ONCE = 1 << 20
 
 def _representatives(part: Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each window of ``length`` words its representative hash and whether it lies in
-    one text; and the hashes that repeat within the width of a window."""
+    one text; and the hashes that repeat before a window without them could lie between."""
     half = length // 2
     grams, _ = part.windows(half)
     n = len(part.hashes) - length + 1
@@ -43,7 +43,7 @@ def _representatives(part: Slice, length: int) -> tuple[np.ndarray, np.ndarray,
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     if width < span:
         least = np.minimum(least[: len(least) - (span - width)], least[span - width :])
-    twice = [grams[:-d][grams[:-d] == grams[d:]] for d in range(1, span)]
+    twice = [grams[:-d][grams[:-d] == grams[d:]] for d in range(1, span + 1)]
     _, inside = part.windows(length)
     return least, inside, np.unique(np.concatenate(twice))
 
