@@ -1,18 +1,19 @@
 """Secret scan: credentials by pattern, and unknown ones by their entropy.
 
 Three patterns find assigned passwords and tokens, cloud access keys and long hex
-strings. Further candidates are runs of at least ``WINDOW`` key characters; a window of
-that width slides over each run and its Shannon entropy, kept current from character
-counts, is compared with the limit of the run's character class. The windows over the
-limit form one span per run. Runs without a digit (long words and paths) and runs on the
-allow list are suppressed.
+strings. Further candidates are runs of at least ``WINDOW`` key characters. What a pattern
+has found and what is on the allow list is cut out of them. A window of that width slides
+over each stretch that remains, and its Shannon entropy, kept current from character
+counts, is compared with the limit of the stretch's character class. The windows over the
+limit form one span per stretch. Stretches without a digit (long words and paths) are
+suppressed.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -25,8 +26,15 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 24
 #: Least bits per character in a window, by character class.
 LIMITS = {"hex": 3.0, "alphanumeric": 3.9, "base64": 4.1}
-#: Well-known strings that look random but are no secrets: alphabets and placeholders.
-ALLOWED = re.compile(r"(?i)abcdefghij|0123456789|example|placeholder|x{8}|0{8}|sha(1|256|512)-")
+#: Well-known strings that look random but are no secrets: alphabets (some leave out letters
+#: that are easily confused), placeholders, a key from public manuals, and digests.
+ALLOWED = re.compile(
+    r"(?i)abcdefghi?j" + "".join(f"{c}?" for c in "klmnopqrstuvwxyz") + r"|0123456789"
+    r"|wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|example|placeholder|x{8,}|0{8,}"
+    r"|sha1-(?:[0-9a-f]{40}|[a-z0-9+/_-]{27}=?)"
+    r"|sha256-(?:[0-9a-f]{64}|[a-z0-9+/_-]{43}=?)"
+    r"|sha512-(?:[0-9a-f]{128}|[a-z0-9+/_-]{86}={0,2})"
+)
 
 ASSIGN = re.compile(
     r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.A | re.I
@@ -48,7 +56,7 @@ def character_class(text: str) -> str:
 
 def entropy_span(text: str) -> tuple[int, int] | None:
     """From the first to the last window whose entropy reaches the limit, or None."""
-    if len(text) < WINDOW or not _DIGIT.search(text) or ALLOWED.search(text):
+    if len(text) < WINDOW or not _DIGIT.search(text):
         return None
     # H = log2(w) - sum(c * log2(c)) / w, so the limit on H is a limit on the sum.
     most = WINDOW * (math.log2(WINDOW) - LIMITS[character_class(text)])
@@ -83,11 +91,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     known = sorted((start, end) for _, start, end in found)
     ends = list(accumulate((end for _, end in known), max))
     for run in runs:
-        if span := entropy_span(run[0]):
-            start, end = run.start() + span[0], run.start() + span[1]
-            before = bisect_left(known, (end,))
-            if not before or ends[before - 1] <= start:
-                found.append((3, start, end))
+        start, end = run.span()
+        cuts = known[bisect_right(ends, start) : bisect_left(known, (end,))]
+        cuts += [m.span() for m in ALLOWED.finditer(text, start, end)]
+        for first, last in [*sorted(cuts), (end, end)]:
+            if span := entropy_span(text[start:first]):
+                found.append((3, start + span[0], start + span[1]))
+            start = max(start, last)
     found.sort(key=lambda x: (x[1], x[0]))
     return [(KINDS[kind], start, end) for kind, start, end in found]
 
