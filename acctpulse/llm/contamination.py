@@ -8,7 +8,8 @@ smallest hash, which leaves about one fingerprint for every three words to join.
 each fingerprint found, the windows themselves are then compared word for word.
 
 Only fingerprints and the documents that matched one are shuffled. A benchmark that Spark
-estimates as small is broadcast, a larger one joined by shuffle.
+estimates as small is broadcast, a larger one joined by shuffle. Each row is judged by its
+own text, also where ids are missing or shared, so rows are numbered and stored first.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 WINDOW = 10
+#: The column that numbers the rows.
+ROW = "_row"
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The first character of a word.
 _START = r"(?<![0-9A-Za-z\x80-\x{10FFFF}])[0-9A-Za-z\x80-\x{10FFFF}]"
@@ -70,17 +75,22 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return found.groupBy("n", "window", "least").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with ``ROW``; stored, so that a row keeps its number when read again."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in each document, one row per document that has any.
 
-    ``docs`` and ``benchmark`` have (doc_id, text) and (item_id, text); null texts have no
-    words. Gives doc_id, ``hits`` (places of the words in passages, from 0) and ``items``
-    (ids as text, sorted). Rows that share a doc_id are taken together.
+    ``docs`` has the distinct numbers ``ROW`` and text, ``benchmark`` item_id and text; null
+    texts have no words. Gives ``ROW``, ``hits`` (places of the words in passages, from 0)
+    and ``items`` (ids as text, sorted).
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(ROW, "text")
     windows = benchmark_windows(benchmark)
     lengths = [row.n for row in windows.select("n").distinct().collect()]
-    split = docs.select("doc_id", words(F.col("text")).alias("words"))
+    split = docs.select(ROW, words(F.col("text")).alias("words"))
     marks = None
     for n in sorted(lengths) or [WINDOW]:
         # A fingerprint is kept where it differs from the one before, with its place.
@@ -88,7 +98,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.transform("least", lambda h, i: F.struct(h.alias("least"), i.alias("at"))),
             lambda mark: (mark["at"] == 0) | (F.get("least", mark["at"] - 1) != mark["least"]),
         )
-        picked = smallest_hashes(split, n).select("doc_id", "least", changes.alias("marks"), F.size("least").alias("all"))
+        picked = smallest_hashes(split, n).select(ROW, "least", changes.alias("marks"), F.size("least").alias("all"))
         ends = F.transform(
             "marks",
             lambda mark, i: F.struct(
@@ -97,25 +107,25 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 (F.coalesce(F.get("marks", i + 1)["at"], F.col("all")) - 1).alias("last"),
             ),
         )
-        own = picked.select("doc_id", F.explode_outer(ends).alias("mark")).select("doc_id", F.lit(n).alias("n"), "mark.*")
+        own = picked.select(ROW, F.explode_outer(ends).alias("mark")).select(ROW, F.lit(n).alias("n"), "mark.*")
         marks = own if marks is None else marks.unionByName(own)
     met = marks.join(windows.select("n", "least").distinct(), ["n", "least"])
-    places = met.groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_list(F.struct("n", "first", "last")).alias("places"))
+    places = met.groupBy(ROW).agg(F.collect_list(F.struct("n", "first", "last")).alias("places"))
 
     near = (
-        docs.join(places, F.col("doc_id").eqNullSafe(F.col("found_id")))
-        .select("doc_id", words(F.col("text")).alias("words"), "places")
-        .select("doc_id", "words", F.explode_outer("places").alias("place"))
-        .select("doc_id", F.col("place.n").alias("n"), F.col("place.first").alias("first"),
+        docs.join(places, ROW)
+        .select(ROW, words(F.col("text")).alias("words"), "places")
+        .select(ROW, "words", F.explode_outer("places").alias("place"))
+        .select(ROW, F.col("place.n").alias("n"), F.col("place.first").alias("first"),
                 F.slice("words", F.col("place.first") + 1, F.col("place.last") - F.col("place.first") + F.col("place.n")).alias("words"))
-        .select("doc_id", "n", "first", F.explode(_each(
+        .select(ROW, "n", "first", F.explode(_each(
             F.size("words") - F.col("n") + 1,
             lambda i: F.struct(i.alias("i"), F.array_join(F.slice("words", i, F.col("n")), " ").alias("window")),
         )).alias("w"))
-        .select("doc_id", "n", (F.col("first") + F.col("w.i") - 1).alias("at"), F.col("w.window").alias("window"))
+        .select(ROW, "n", (F.col("first") + F.col("w.i") - 1).alias("at"), F.col("w.window").alias("window"))
     )
     found = near.join(windows.select("n", "window", "items"), ["n", "window"])
-    return found.groupBy("doc_id").agg(
+    return found.groupBy(ROW).agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("n") - 1))))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
@@ -123,10 +133,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For every document its words, those in benchmark passages, and a digest of the items."""
-    found = overlaps(docs, benchmark).withColumnRenamed("doc_id", "found_id")
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_START)), F.lit(0)).cast("long").alias("n_words"))
+    docs = numbered(docs.select("doc_id", "text"))
+    found = overlaps(docs, benchmark)
+    counted = docs.select(ROW, "doc_id", F.coalesce(F.regexp_count("text", F.lit(_START)), F.lit(0)).cast("long").alias("n_words"))
     size = lambda name: F.coalesce(F.size(name), F.lit(0)).cast("long")
-    return counted.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
+    return counted.join(found, ROW, "left").select(
         "doc_id",
         "n_words",
         F.when(F.col("hits").isNull(), 0).otherwise(size("hits")).cast("long").alias("n_hit"),
@@ -138,5 +149,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
-    found = overlaps(docs, benchmark).select(F.col("doc_id").alias("found_id"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    docs = numbered(docs)
+    return docs.join(overlaps(docs, benchmark).select(ROW), ROW, "left_anti").drop(ROW)
