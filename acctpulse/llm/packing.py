@@ -49,25 +49,32 @@ class Encoder(dict):
     """Ids of a text as little-endian 32-bit integers.
 
     A space between two other characters always starts a new unit of a byte-level BPE, so
-    words are encoded one by one and kept. Texts with other spacing are encoded whole.
+    words are encoded one by one and kept. Texts with other spacing are encoded whole, and
+    so are those with an added token of the file, which has an id of its own.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            tokenizer = json.load(file)
+        vocabulary = tokenizer["model"]["vocab"]
         table = _byte_of_character()
         ranks = {bytes(table[c] for c in token): i for token, i in vocabulary.items() if set(token) <= table.keys()}
-        special = {token: i for token, i in vocabulary.items() if token == "<|endoftext|>"}
-        for token in special:
+        self._added = {token["content"]: token["id"] for token in tokenizer.get("added_tokens") or ()}
+        for token in self._added:
             ranks.pop(token.encode(), None)
-        self._encode = tiktoken.Encoding(
-            os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        self._encoding = tiktoken.Encoding(
+            os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=self._added
+        )
+        self._encode = self._encoding.encode_ordinary
 
     def _ids(self, text: str) -> bytes:
-        ids = array("I", self._encode(text))
+        return self._bytes(self._encode(text))
+
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        ids = array("I", ids)
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -77,6 +84,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return self._bytes(self._encoding.encode(text, allowed_special="all"))
         if "  " in text or text.endswith(" "):
             return self._ids(text)
         if len(self) > CACHED_WORDS:
