@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import archives, contamination, nearest, packing, passages, restaurants, secrets, similarity, toxicity, transcripts
+from . import (
+    archives, contamination, copies, divergence, nearest, packing, passages, restaurants, secrets, similarity,
+    toxicity, transcripts,
+)
 from .tables import read
 
 
@@ -72,3 +75,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def chat_turns(spark: SparkSession, root: str) -> DataFrame:
     """All conversations with recovered speakers, in canonical form."""
     return transcripts.canonical_turns(read(spark, root, "conversations"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stays of each group with the same text, upper and lower case aside."""
+    return copies.exact_copies(read(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the word use of each source differs from other sources of its language."""
+    return divergence.source_divergence(read(spark, root, "documents"))
