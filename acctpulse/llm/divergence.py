@@ -35,15 +35,16 @@ LEAST_DOCS = 3
 TOP_TERMS = 200
 
 #: Bytes of text counted at once, and distinct counts kept before they are passed on.
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 32 << 20
 _HELD_COUNTS = 1 << 20
 #: Pairs of bitmap words compared at once.
 _PAIRS = 1 << 21
 
 #: A-Z become lower case; ASCII other than letters parts terms.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-_COUNTS = "lang string, source string, term string, n long, docs long"
-_SUMS = "lang string, source string, item string, value long"
+_LISTED = "lang string, term string, docs long, groups array<long>, counts array<long>"
+_COUNTS = "lang string, group long, term string, n long, total long, leads boolean"
+_SUMS = "group long, other long, value long"
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -58,9 +59,32 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return terms.filter(real), place[real.to_numpy(zero_copy_only=False)]
 
 
+def _whole_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables that never part the rows of one term."""
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            lang, term = rows["lang"][-1], rows["term"][-1]
+            last = pc.and_(pc.equal(rows["lang"], lang), pc.equal(rows["term"], term))
+            cut = rows.num_rows - pc.sum(last).as_py()
+            if cut:
+                yield rows.slice(0, cut)
+            rest = rows.slice(cut)
+    if rest:
+        yield rest
+
+
+def _codes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A number for each distinct value, and the values by number."""
+    coded = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).dictionary_encode()
+    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
+
+
 def _summed(parts: list[pa.Table]) -> pa.Table:
-    found = pa.concat_tables(parts).group_by(["lang", "source", "term"], use_threads=False)
-    return found.aggregate([("n", "sum"), ("docs", "sum")]).rename_columns(["lang", "source", "term", "n", "docs"])
+    found = pa.concat_tables(parts).group_by(["lang", "group", "term"], use_threads=False)
+    return found.aggregate([("n", "sum"), ("docs", "sum")]).rename_columns(["lang", "group", "term", "n", "docs"])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -74,72 +98,117 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         first = last
 
 
+def _listed(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One row for each term of a language, with its counts by group."""
+    lang, langs = _codes(counts["lang"])
+    term, terms = _codes(counts["term"])
+    key = lang * len(terms) + term
+    order = np.argsort(key)
+    first = np.flatnonzero(np.diff(key[order], prepend=-1))
+    ends = pa.array(np.append(first, len(key)), pa.int32())
+    lists = lambda name: pa.ListArray.from_arrays(ends, pa.array(counts[name].to_numpy()[order]))
+    yield from pa.table({
+        "lang": langs.take(pa.array(lang[order][first])),
+        "term": terms.take(pa.array(term[order][first])),
+        "docs": np.add.reduceat(counts["docs"].to_numpy()[order], first),
+        "groups": lists("group"),
+        "counts": lists("n"),
+    }).to_batches(max_chunksize=20_000)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term occurs in a group, and in how many documents."""
+    """How often each term occurs in each group, and in how many documents."""
     held: list[pa.Table] = []
     for batch in batches:
         for rows in _slices(batch):
             terms, place = _terms(rows.column("text"))
+            if not len(terms):
+                continue
             coded = terms.dictionary_encode()
-            group = pa.StructArray.from_arrays([rows.column("lang"), rows.column("source")], ["lang", "source"])
-            size = max(1, len(coded.dictionary))
-            keys, n = np.unique(place * size + coded.indices.to_numpy(zero_copy_only=False), return_counts=True)
-            of_doc = group.take(pa.array(keys // size))
-            held.append(_summed([pa.table({
-                "lang": of_doc.field(0), "source": of_doc.field(1), "term": coded.dictionary.take(pa.array(keys % size)),
-                "n": n, "docs": np.ones(len(n), np.int64),
-            })]))
+            size = len(coded.dictionary)
+            in_doc, n = np.unique(place * size + coded.indices.to_numpy(zero_copy_only=False), return_counts=True)
+            groups, example, group = np.unique(rows.column("group").to_numpy(), return_index=True, return_inverse=True)
+            keys, at = np.unique(group[in_doc // size] * size + in_doc % size, return_inverse=True)
+            held.append(pa.table({
+                "lang": rows.column("lang").take(pa.array(example[keys // size])), "group": groups[keys // size],
+                "term": coded.dictionary.take(pa.array(keys % size)),
+                "n": np.bincount(at, n).astype(np.int64), "docs": np.bincount(at).astype(np.int64),
+            }))
             if sum(len(part) for part in held) > _HELD_COUNTS:
                 held = [_summed(held)]
                 if len(held[0]) > _HELD_COUNTS // 2:
-                    yield from held.pop().to_batches(max_chunksize=50_000)
+                    yield from _listed(held.pop())
     if held:
-        yield from _summed(held).to_batches(max_chunksize=50_000)
+        yield from _listed(_summed(held) if len(held) > 1 else held[0])
 
 
-def term_counts(docs: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
-    """Terms in at least ``least_docs`` documents of a language: lang, source, term, n (count
-    in this source), total (in the language) and leads (true for one source of each term)."""
-    names = [F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")]
-    found = docs.select(*names).mapInArrow(_count, _COUNTS)
-    # Dealt by term once; both the sums and the windows below keep to it.
-    found = found.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    term = Window.partitionBy("lang", "term")
-    everywhere = found.withColumns({
-        "total": F.sum("n").over(term), "docs": F.sum("docs").over(term), "lead": F.min("source").over(term),
-    })
-    return everywhere.where(F.col("docs") >= least_docs).select(
-        "lang", "source", "term", "n", "total", (F.col("source") == F.col("lead")).alias("leads")
-    )
+def _merge(batches: Iterator[pa.RecordBatch], least_docs: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the kept terms by group, from rows that are sorted by term and language."""
+    for table in _whole_terms(batches):
+        lang, term = _codes(table["lang"])[0], _codes(table["term"])[0]
+        first = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(term, prepend=-1) != 0))
+        kept = np.add.reduceat(table["docs"].to_numpy(), first) >= least_docs
+        number = np.cumsum(np.isin(np.arange(len(lang)), first)) - 1
+        sizes = pc.list_value_length(table["groups"]).to_numpy()
+        groups, group = np.unique(pc.list_flatten(table["groups"]).to_numpy(), return_inverse=True)
+        keys, at = np.unique(np.repeat(number, sizes) * len(groups) + group, return_inverse=True)
+        n = np.zeros(len(keys), np.int64)
+        np.add.at(n, at, pc.list_flatten(table["counts"]).to_numpy())
+        number, leads = keys // len(groups), np.diff(keys // len(groups), prepend=-1) != 0
+        total = np.add.reduceat(n, np.flatnonzero(leads))[number]
+        stay, row = kept[number], pa.array(first[number[kept[number]]])
+        yield from pa.table({
+            "lang": table["lang"].take(row), "group": groups[(keys % len(groups))[stay]], "term": table["term"].take(row),
+            "n": n[stay], "total": total[stay], "leads": leads[stay],
+        }).to_batches()
+
+
+def grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts with a number for each group, and the groups' names by number. Spark ships
+    the names to all tasks as long as they are few."""
+    names = [F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")]
+    groups = stored(docs.select(*names).distinct().withColumn("group", F.monotonically_increasing_id()), "groups")
+    texts = docs.select(*names, F.coalesce("text", F.lit("")).alias("text")).join(groups, ["lang", "source"])
+    return texts.select("lang", "group", "text"), groups
+
+
+def term_counts(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
+    """Terms in at least ``least_docs`` documents of a language: lang, group, term, n (count
+    in this group), total (in the language) and leads (true for one group of each term)."""
+    found = texts.mapInArrow(_count, _LISTED).repartition("lang", "term").sortWithinPartitions("term", "lang")
+    return found.mapInArrow(lambda batches: _merge(batches, least_docs), _COUNTS)
 
 
 def share(count: Column, everything: Column, terms: Column) -> Column:
-    """The smoothed share in billionths; null if there are no terms."""
-    wide = lambda c: c.cast("decimal(20,0)")
-    ratio = F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * wide(count + 1), wide(everything + terms))
-    return F.when(terms > 0, ratio + 1)
+    """The smoothed share in billionths; null if there are no terms. Worked out by long
+    division, three digits a step, so that no product leaves 64 bits."""
+    whole, rest, found = everything + terms, count + 1, F.lit(1)
+    for digits in (1_000_000, 1_000, 1):
+        found = found + F.call_function("div", rest * 1_000, whole) * digits
+        rest = rest * 1_000 % whole
+    return F.when(terms > 0, found)
 
 
 def divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _levels(term: np.ndarray, source: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Bitmap words of each (source, count): word number, first row of the level, bits."""
+def _levels(term: np.ndarray, group: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Bitmap words of each (group, count): word number, first row of the level, bits."""
     word, bit = term // 64, np.uint64(1) << (term % 64).astype(np.uint64)
-    order = np.lexsort((p, source, word))
-    word, s, level = word[order], source[order], p[order]
+    order = np.lexsort((p, group, word))
+    word, g, level = word[order], group[order], p[order]
     new = np.ones(len(order), bool)
-    new[1:] = (word[1:] != word[:-1]) | (s[1:] != s[:-1]) | (level[1:] != level[:-1])
+    new[1:] = (word[1:] != word[:-1]) | (g[1:] != g[:-1]) | (level[1:] != level[:-1])
     at = np.flatnonzero(new)
     return word[at], order[at], np.bitwise_or.reduceat(bit[order], at)
 
 
-def _pair_sums(term: np.ndarray, source: np.ndarray, p: np.ndarray, zero: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For pairs of sources, the sum over terms that both have of
+def _pair_sums(term: np.ndarray, group: np.ndarray, p: np.ndarray, zero: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For pairs of groups, the sum over terms that both have of
     f(a, b) - f(a, 0) - f(0, b) + f(0, 0), where f is the divergence of two counts."""
-    word, row, bits = _levels(term, source, p)
-    source, p, zero = source[row], p[row], zero[row]
+    word, row, bits = _levels(term, group, p)
+    group, p, zero = group[row], p[row], zero[row]
     size = np.bincount(word)[word]
     first = np.searchsorted(word, word)
     f = lambda a, b: (a - b) ** 2 // b
@@ -150,89 +219,67 @@ def _pair_sums(term: np.ndarray, source: np.ndarray, p: np.ndarray, zero: np.nda
         i = np.repeat(np.arange(done, last), size[done:last])
         j = np.arange(len(i)) - np.repeat(np.cumsum(size[done:last]) - size[done:last], size[done:last]) + first[i]
         cell = np.bitwise_count(bits[i] & bits[j]).astype(np.int64)
-        met = (cell > 0) & (source[i] != source[j])
+        met = (cell > 0) & (group[i] != group[j])
         i, j, cell = i[met], j[met], cell[met]
         a, b, a0, b0 = p[i], p[j], zero[i], zero[j]
         value = cell * (f(a, b) - f(a, b0) - f(a0, b) + f(a0, b0))
-        pairs, at = np.unique(source[i] * (source.max() + 1) + source[j], return_inverse=True)
+        pairs, at = np.unique(group[i] * (group.max() + 1) + group[j], return_inverse=True)
         sums = np.zeros(len(pairs), np.int64)
         np.add.at(sums, at, value)
-        yield pairs // (source.max() + 1), pairs % (source.max() + 1), sums
+        yield pairs // (group.max() + 1), pairs % (group.max() + 1), sums
         done = last
 
 
-def _whole_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows in tables that never part the rows of one term."""
-    rest = None
-    for batch in batches:
-        if batch.num_rows:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([rest, rows]) if rest else rows
-            lang, term = rows["lang"][-1], rows["term"][-1]
-            last = pc.and_(pc.equal(rows["lang"], lang), pc.equal(rows["term"], term))
-            cut = rows.num_rows - pc.sum(last).as_py()
-            if cut:
-                yield rows.slice(0, cut)
-            rest = rows.slice(cut)
-    if rest:
-        yield rest
-
-
-def _codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-    coded = column.combine_chunks().dictionary_encode()
-    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of pairs of sources over rows that are sorted by language, frequency and term."""
+    """Sums of pairs of groups over rows that are sorted by frequency, language and term."""
     for table in _whole_terms(batches):
-        in_lang, langs = _codes(table["lang"])
-        for number, lang in enumerate(langs.to_pylist()):
-            rows = table.filter(pa.array(in_lang == number))
-            term, (source, names) = _codes(rows["term"])[0], _codes(rows["source"])
-            for one, other, sums in _pair_sums(term, source, rows["p"].to_numpy(), rows["zero"].to_numpy()):
-                columns = [names.take(pa.array(one)), names.take(pa.array(other)), pa.array(sums)]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(sums), pa.string()), *columns], ["lang", "source", "item", "value"])
+        lang, langs = _codes(table["lang"])
+        for number in range(len(langs)):
+            rows = table.filter(pa.array(lang == number))
+            groups, group = np.unique(rows["group"].to_numpy(), return_inverse=True)
+            for one, other, sums in _pair_sums(_codes(rows["term"])[0], group, rows["p"].to_numpy(), rows["zero"].to_numpy()):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (groups[one], groups[other], sums)], ["group", "other", "value"])
 
 
 def pair_divergence(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    """Divergence of each source from each other source of its language, over all terms."""
-    ordered = ["lang", "total", "term"]
-    both = shares.select(*ordered, "source", "p", "zero").repartitionByRange(*ordered).sortWithinPartitions(*ordered)
-    both = both.select("lang", "term", "source", "p", "zero").mapInArrow(_compare, _SUMS)
-    others = groups.select("lang", F.col("source").alias("item"), F.col("zero").alias("other"))
-    different = F.col("source") != F.col("item")
-    levels = shares.groupBy("lang", "source", "zero", "p").agg(F.count("*").alias("n")).join(others, "lang").where(different)
+    """Divergence of each group from each other group of its language, over all terms."""
+    ordered = ["total", "lang", "term"]
+    found = shares.select(*ordered, "group", "p", "zero").repartitionByRange(*ordered).sortWithinPartitions(*ordered)
+    found = found.select("lang", "term", "group", "p", "zero").mapInArrow(_compare, _SUMS)
+    others = groups.select("lang", F.col("group").alias("other"), F.col("zero").alias("none"))
+    different = F.col("group") != F.col("other")
+    p, zero, none = F.col("p"), F.col("zero"), F.col("none")
+    levels = shares.groupBy("lang", "group", "zero", "p").agg(F.count("*").alias("n")).join(others, "lang").where(different)
     # What a term adds if only one of both has it, counted for all terms that this one has.
-    here = F.col("n") * (divergence(F.col("p"), F.col("other")) - divergence(F.col("zero"), F.col("other")))
-    there = F.col("n") * (divergence(F.col("other"), F.col("p")) - divergence(F.col("other"), F.col("zero")))
-    none = F.coalesce(F.col("terms") * divergence(F.col("zero"), F.col("other")), F.lit(0))
+    here = F.col("n") * (divergence(p, none) - divergence(zero, none))
+    there = F.col("n") * (divergence(none, p) - divergence(none, zero))
+    neither = F.coalesce(F.col("terms") * divergence(zero, none), F.lit(0))
     parts = [
-        levels.select("lang", "source", "item", here.alias("value")),
-        levels.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), there.alias("value")),
-        groups.join(others, "lang").where(different).select("lang", "source", "item", none.alias("value")),
+        levels.select("group", "other", here.alias("value")),
+        levels.select(F.col("other").alias("group"), F.col("group").alias("other"), there.alias("value")),
+        groups.join(others, "lang").where(different).select("group", "other", neither.alias("value")),
     ]
     for part in parts:
-        both = both.unionByName(part)
-    return both.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+        found = found.unionByName(part)
+    return found.groupBy("group", "other").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
     """For each source of a language: all others by their divergence (part ``pair``) and the
     terms most typical of it (part ``term``), as lang, source, part, item, value and rank."""
-    counts = stored(term_counts(docs, least_docs), "term-counts")
+    texts, names = grouped(docs)
+    counts = stored(term_counts(texts, least_docs), "term-counts")
     langs = counts.groupBy("lang").agg(F.sum("n").alias("everything"), F.sum(F.col("leads").cast("long")).alias("terms"))
-    groups = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source"))).distinct()
-    groups = groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("mine")), ["lang", "source"], "left")
-    groups = groups.join(langs, "lang", "left").fillna(0, ["mine", "everything", "terms"])
+    groups = names.join(counts.groupBy("group").agg(F.sum("n").alias("mine")), "group", "left").join(langs, "lang", "left")
+    groups = groups.fillna(0, ["mine", "everything", "terms"])
     groups = stored(groups.withColumn("zero", share(F.lit(0), F.col("mine"), F.col("terms"))), "groups")
-    shares = counts.join(groups, ["lang", "source"]).withColumns({
-        "p": share(F.col("n"), F.col("mine"), F.col("terms")),
-        "q": share(F.col("total"), F.col("everything"), F.col("terms")),
-    })
-    typical = shares.where("p > q").select("lang", "source", F.col("term").alias("item"), divergence(F.col("p"), F.col("q")).alias("value"))
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    order = ("lang", "source", "part", "item", "value", "rank")
-    pairs = pair_divergence(shares, groups).withColumns({"part": F.lit("pair"), "rank": rank})
+    shares = counts.join(groups.drop("lang", "source"), "group").withColumn("p", share(F.col("n"), F.col("mine"), F.col("terms")))
+    p, q = F.col("p"), share(F.col("total"), F.col("everything"), F.col("terms"))
+    typical = shares.select("group", F.col("term").alias("item"), "p", q.alias("q")).where("p > q")
+    typical = typical.select("group", "item", divergence(p, F.col("q")).alias("value"))
+    other = names.select(F.col("group").alias("other"), F.col("source").alias("item"))
+    pairs = pair_divergence(shares, groups).join(other, "other").select("group", "item", "value")
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("value"), "item"))
     typical = typical.withColumns({"part": F.lit("term"), "rank": rank}).where(F.col("rank") <= top_terms)
-    return pairs.select(*order).unionByName(typical.select(*order))
+    ranked = pairs.withColumns({"part": F.lit("pair"), "rank": rank}).unionByName(typical)
+    return ranked.join(names, "group").select("lang", "source", "part", "item", "value", "rank")

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from acctpulse.llm import divergence
 
 WORD = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -45,7 +47,7 @@ def expected(rows, least_docs, top):
     return sorted(out)
 
 
-def test_values_are_exact(spark, monkeypatch):
+def test_values_are_exact(spark):
     rows = odd_docs()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "lang string, source string, text string, term string").repartition(6)
     for least, top in ((3, 200), (1, 5)):
@@ -53,9 +55,13 @@ def test_values_are_exact(spark, monkeypatch):
     assert divergence.source_divergence(docs.where("false")).count() == 0
 
 
-def test_small_slices_give_the_same_counts(spark):
-    import pyarrow as pa
-
-    batch = pa.RecordBatch.from_pydict({"lang": ["a", "a", "b"], "source": ["x"] * 3, "text": ["One two one", "", "TWO"]})
-    got = pa.Table.from_batches(divergence._count(iter([batch.slice(0, 1), batch.slice(1)]))).to_pylist()
-    assert sorted((r["lang"], r["term"], r["n"], r["docs"]) for r in got) == [("a", "one", 2, 1), ("a", "two", 1, 1), ("b", "two", 1, 1)]
+def test_small_batches_give_the_same_counts(monkeypatch):
+    monkeypatch.setattr(divergence, "_TEXT_BYTES", 300)
+    monkeypatch.setattr(divergence, "_HELD_COUNTS", 50)
+    names = sorted({(lang or "", source or "") for lang, source, _ in odd_docs()})
+    rows = [{"lang": lang or "", "group": names.index((lang or "", source or "")), "text": text or ""} for lang, source, text in odd_docs()]
+    batch = pa.RecordBatch.from_pylist(rows)
+    listed = pa.Table.from_batches(divergence._count(iter([batch.slice(0, 7), batch.slice(7)]))).sort_by([("term", "ascending"), ("lang", "ascending")])
+    counts = pa.Table.from_batches(divergence._merge(iter(listed.to_batches(max_chunksize=3)), 1)).to_pylist()
+    want = Counter((r["group"], w.lower()) for r in rows for w in WORD.findall(r["text"]))
+    assert {(r["group"], r["term"]): r["n"] for r in counts} == want and len(counts) == len(want)
