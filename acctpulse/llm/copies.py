@@ -76,6 +76,7 @@ def _judged(rows: DataFrame) -> DataFrame:
     copies = with_totals(
         known.select("row", "doc_id", "recipe"), ["recipe"], F.col("row"),
         [best, F.count("*").alias("size")], [F.max("best").alias("best"), F.sum("size").alias("size")],
+        least=2,
     )
     found = known.join(copies.select("row", "best", "size"), "row", "left")
     alone = F.col("best").isNull()

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_totals(rows: DataFrame, keys: list[str], apart: Column, first: list[Column], merged: list[Column]) -> DataFrame:
-    """Each row of a group of two or more, with the totals of its group.
+def with_totals(
+    rows: DataFrame, keys: list[str], apart: Column, first: list[Column], merged: list[Column], least: int = 1
+) -> DataFrame:
+    """Each row of a group of at least ``least`` rows, with the totals of its group.
 
     ``first`` aggregates parts of a group and ``merged`` the results of ``first``; the
     columns of ``merged`` are added. A group is dealt over as many parts as there are
@@ -17,5 +19,5 @@ def with_totals(rows: DataFrame, keys: list[str], apart: Column, first: list[Col
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(apart), F.lit(parts)))
     pieces = dealt.groupBy(*keys, "_part").agg(F.count("*").alias("_rows"), *first)
-    totals = pieces.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), *merged).where("_rows > 1").drop("_rows")
+    totals = pieces.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), *merged).where(F.col("_rows") >= least).drop("_rows")
     return dealt.join(pieces.select(*keys, "_part").join(totals, keys), [*keys, "_part"]).drop("_part")
