@@ -35,10 +35,10 @@ LEAST_DOCS = 3
 TOP_TERMS = 200
 
 #: Bytes of text counted at once, and distinct counts kept before they are passed on.
-_TEXT_BYTES = 32 << 20
-_HELD_COUNTS = 1 << 20
+_TEXT_BYTES = 12 << 20
+_HELD_COUNTS = 1 << 19
 #: Pairs of bitmap words compared at once.
-_PAIRS = 1 << 21
+_PAIRS = 1 << 19
 
 #: A-Z become lower case; ASCII other than letters parts terms.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
