@@ -41,10 +41,22 @@ def product_deployment(entitlements: DataFrame, product_usage: DataFrame, as_of:
     )
 
 
-def ticket_stability(tickets: DataFrame, baseline: float) -> DataFrame:
-    """max(0, 100 - 100 x (3 P1 + 2 P2 + P3) / baseline) over open tickets per account."""
+def ticket_points(priority: str) -> F.Column:
+    """Weight of an open ticket; other priorities than 1 to 3 count nothing."""
+    p = F.col(priority)
+    return F.when(p.isin(1, 2, 3), 4 - p).otherwise(0)
+
+
+def ticket_score(weighted: str, baseline: float) -> F.Column:
+    """max(0, 100 - 100 x weighted tickets / baseline)."""
     if baseline is None or baseline <= 0:
         raise ValueError("baseline must be a positive number")
+    return r2(F.greatest(F.lit(0.0), F.lit(100.0) - F.col(weighted).cast("double") * 100.0 / F.lit(float(baseline))))
+
+
+def ticket_stability(tickets: DataFrame, baseline: float) -> DataFrame:
+    """max(0, 100 - 100 x (3 P1 + 2 P2 + P3) / baseline) over open tickets per account."""
+    score = ticket_score("weighted_tickets", baseline)
     open_ = F.col("is_open") == F.lit(True)
     p = F.col("priority")
     return (
@@ -56,15 +68,7 @@ def ticket_stability(tickets: DataFrame, baseline: float) -> DataFrame:
             F.count_if(open_ & (p == 3)).cast("long").alias("p3_open"),
         )
         .withColumn("weighted_tickets", (F.col("p1_open") * 3 + F.col("p2_open") * 2 + F.col("p3_open")).cast("long"))
-        .withColumn(
-            "stability_score",
-            r2(
-                F.greatest(
-                    F.lit(0.0),
-                    F.lit(100.0) - F.col("weighted_tickets").cast("double") * 100.0 / F.lit(float(baseline)),
-                )
-            ),
-        )
+        .withColumn("stability_score", score)
     )
 
 

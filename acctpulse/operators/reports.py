@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, HealthConfig
-from ..functions import hundredths, r1
+from ..functions import STATUS_LABELS, hundredths, r1
 
 DETAIL_COLUMNS = [
     "account_id",
@@ -157,3 +157,24 @@ def filter_values(df: DataFrame, column: str, drop_empty: bool = True) -> DataFr
     c = F.col(column)
     keep = c.isNotNull() & (c != "") if drop_empty else c.isNotNull()
     return df.select(c.alias("value")).where(keep).distinct().orderBy("value")
+
+
+def executive_view(scores: DataFrame, reps: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Portfolio figures per month, region and segment, with totals over each and over both
+    (NULL), all in one aggregation. ``scores`` is account_health_monthly with ``current_arr``;
+    accounts of unknown reps are left out."""
+    known = reps.select(F.col("csm_id").alias("rep_id"), "region", "segment")
+    at_risk = F.when(F.col("health_score") < F.lit(cfg.at_risk_below), F.col("current_arr")).otherwise(0)
+    counts = [
+        F.count_if(F.col("health_status") == label).alias(label.lower().replace(" ", "_")) for label in STATUS_LABELS
+    ]
+    every = [F.col("month"), F.col("region"), F.col("segment")]
+    month, region, segment = every
+    rows = scores.join(known, "rep_id").groupingSets([every, [month, region], [month, segment], [month]], *every)
+    return rows.agg(
+        F.count("*").alias("accounts"),
+        r1(mean_score("health_score")).alias("portfolio_score"),
+        F.sum("current_arr").cast("decimal(28,2)").alias("total_arr"),
+        F.sum(at_risk).cast("decimal(28,2)").alias("arr_at_risk"),
+        *counts,
+    )

@@ -832,3 +832,129 @@ ACCOUNT_HEALTH_POINT_IN_TIME_SQL = (
     ).strip()
     + "\nSELECT * FROM account_health_monthly\n"
 )
+
+
+MONTH_CLOSE_RESTATEMENT_SQL = q(
+    f"""
+SELECT account_id, month, closed_credits, current_credits, closed_days, current_days,
+       closed_score, current_score, {r2('closed_days / last_day * 100.0')}, {r2('current_days / last_day * 100.0')}
+FROM (SELECT *, CASE WHEN committed_monthly_credits = 0 THEN 0.0 WHEN closed_credits / committed_monthly_credits > 1.2
+                     THEN {r2('85.0')} ELSE {r2('least(closed_credits::DOUBLE / committed_monthly_credits, 1.1) / 1.1 * 100.0')} END AS closed_score,
+             CASE WHEN committed_monthly_credits = 0 THEN 0.0 WHEN current_credits / committed_monthly_credits > 1.2
+                     THEN {r2('85.0')} ELSE {r2('least(current_credits::DOUBLE / committed_monthly_credits, 1.1) / 1.1 * 100.0')} END AS current_score
+      FROM restated)
+WHERE closed_credits <> current_credits OR closed_days <> current_days
+""",
+    f"""
+restated_views AS (
+  SELECT m.month_start AS month, v.view, u.account_id, u.date, u.compute_credits_consumed AS credits
+  FROM (SELECT DISTINCT month_start FROM active_contracts) m
+  CROSS JOIN (VALUES ('closed'), ('current')) v(view)
+  JOIN usage_logs u ON v.view = 'current' OR u.ingested_at < CAST(m.month_start + INTERVAL 1 MONTH + INTERVAL 2 DAY AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY m.month_start, v.view, u.log_id ORDER BY u.ingested_at DESC) = 1
+),
+restated AS (
+  SELECT a.account_id, a.month_start AS month, a.committed_monthly_credits, day(last_day(a.month_start))::DOUBLE AS last_day,
+         coalesce(sum(credits) FILTER (view = 'closed'), 0)::DECIMAL(18,2) AS closed_credits,
+         coalesce(sum(credits) FILTER (view = 'current'), 0)::DECIMAL(18,2) AS current_credits,
+         count(DISTINCT date) FILTER (view = 'closed') AS closed_days,
+         count(DISTINCT date) FILTER (view = 'current') AS current_days
+  FROM active_contracts a JOIN (SELECT DISTINCT account_id FROM accounts) USING (account_id)
+  JOIN restated_views r ON r.account_id = a.account_id AND r.month = a.month_start
+       AND r.date BETWEEN a.month_start AND last_day(a.month_start)
+  GROUP BY ALL
+)
+""",
+)
+
+REP_BOOK_HISTORY_SQL = q(
+    f"""
+SELECT csm_id, month, n, n_new, n_lost, score, {r2('score - score_before')}, {r2('kept - kept_before')},
+       {r2(f"{r2('score - score_before')} - {r2('kept - kept_before')}")}
+FROM (SELECT *, {r2('p1 / nullif(a1, 0)')} AS score, {r2('p0 / nullif(a0, 0)')} AS score_before,
+             {r2('k1 / nullif(b1, 0)')} AS kept, {r2('k0 / nullif(b0, 0)')} AS kept_before
+      FROM (SELECT csm_id, month, count(*) FILTER (has_now) AS n, count(*) FILTER (has_now AND NOT had) AS n_new,
+                   count(*) FILTER (had AND NOT has_now) AS n_lost,
+                   sum(s1 * r1) FILTER (has_now)::DOUBLE AS p1, sum(r1) FILTER (has_now)::DOUBLE AS a1,
+                   sum(s0 * r0) FILTER (had)::DOUBLE AS p0, sum(r0) FILTER (had)::DOUBLE AS a0,
+                   sum(s1 * r1) FILTER (both_scored)::DOUBLE AS k1, sum(r1) FILTER (both_scored)::DOUBLE AS b1,
+                   sum(s0 * r0) FILTER (both_scored)::DOUBLE AS k0, sum(r0) FILTER (both_scored)::DOUBLE AS b0
+            FROM book_pairs GROUP BY csm_id, month))
+""",
+    f"""
+month_ends AS (
+  SELECT CAST(unnest(generate_series(DATE '2024-12-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS month
+),
+month_end_owners AS (
+  SELECT month, account_id, arg_max(coalesce(rep_id, ''), assigned_on) AS rep_id
+  FROM month_ends JOIN account_assignments ON assigned_on <= last_day(month) GROUP BY ALL
+),
+scored_arr AS (
+  SELECT h.account_id, h.month, CAST(health_score AS DECIMAL(18,2)) AS s, current_arr AS r
+  FROM account_health_monthly h JOIN active_contracts a ON a.account_id = h.account_id AND a.month_start = h.month
+),
+book_sides AS (
+  SELECT rep_id AS csm_id, account_id, month, TRUE AS has_now, FALSE AS had FROM month_end_owners WHERE rep_id <> ''
+  UNION ALL
+  SELECT rep_id, account_id, CAST(month + INTERVAL 1 MONTH AS DATE), FALSE, TRUE FROM month_end_owners WHERE rep_id <> ''
+),
+book_pairs AS (
+  SELECT b.*, n.s AS s1, n.r AS r1, o.s AS s0, o.r AS r0, has_now AND had AND n.r IS NOT NULL AND o.r IS NOT NULL AS both_scored
+  FROM (SELECT csm_id, account_id, month, bool_or(has_now) AS has_now, bool_or(had) AS had FROM book_sides
+        WHERE month BETWEEN {P0} AND {P1} GROUP BY ALL) b
+  LEFT JOIN scored_arr n ON n.account_id = b.account_id AND n.month = b.month
+  LEFT JOIN scored_arr o ON o.account_id = b.account_id AND o.month = b.month - INTERVAL 1 MONTH
+)
+""",
+)
+
+TICKET_BACKLOG_SQL = f"""
+WITH t AS (
+  SELECT account_id, priority, opened_on, closed_on FROM tickets JOIN ticket_dates USING (ticket_id)
+  WHERE account_id IS NOT NULL AND opened_on IS NOT NULL AND (closed_on IS NULL OR closed_on >= opened_on)
+),
+m AS (SELECT CAST(unnest(generate_series({P0}, {P1}, INTERVAL 1 MONTH)) AS DATE) AS month),
+open_at_end AS (
+  SELECT account_id, month, count(*) AS n, min(opened_on) AS oldest,
+         sum(CASE priority WHEN 1 THEN 3 WHEN 2 THEN 2 WHEN 3 THEN 1 ELSE 0 END) AS weighted
+  FROM t JOIN m ON opened_on <= last_day(month) AND (closed_on IS NULL OR closed_on > last_day(month)) GROUP BY ALL
+)
+SELECT a.account_id, m.month, coalesce(n, 0),
+       (SELECT count(*) FROM t WHERE t.account_id = a.account_id AND date_trunc('month', opened_on) = m.month),
+       (SELECT count(*) FROM t WHERE t.account_id = a.account_id AND date_trunc('month', closed_on) = m.month),
+       CAST(coalesce(weighted, 0) AS BIGINT), {r2('greatest(0.0, 100.0 - coalesce(weighted, 0) * 10.0)')},
+       date_diff('day', oldest, last_day(m.month))
+FROM (SELECT DISTINCT account_id FROM t) a CROSS JOIN m LEFT JOIN open_at_end o ON o.account_id = a.account_id AND o.month = m.month
+"""
+
+PRODUCT_CONSUMPTION_SQL = f"""
+WITH e AS (
+  SELECT account_id, CAST(date_trunc('month', date) AS DATE) AS month, product_id, count(*) AS n, sum(credits) AS credits
+  FROM (SELECT DISTINCT * FROM product_credits)
+  WHERE account_id IS NOT NULL AND date BETWEEN {P0} AND {P1} GROUP BY ALL
+),
+b AS (
+  SELECT * FROM (SELECT DISTINCT account_id, product_id FROM entitlements)
+  CROSS JOIN (SELECT CAST(unnest(generate_series({P0}, {P1}, INTERVAL 1 MONTH)) AS DATE) AS month)
+),
+r AS (
+  SELECT coalesce(b.account_id, e.account_id) AS account_id, coalesce(b.month, e.month) AS month,
+         coalesce(b.product_id, e.product_id) AS product_id, b.account_id IS NOT NULL AS entitled,
+         coalesce(n, 0) AS events, coalesce(credits, 0)::DECIMAL(18,2) AS credits
+  FROM b FULL JOIN e ON b.account_id = e.account_id AND b.month = e.month AND b.product_id = e.product_id
+)
+SELECT *, credits::DOUBLE / nullif((sum(credits) OVER (PARTITION BY account_id, month))::DOUBLE, 0) FROM r
+"""
+
+EXECUTIVE_VIEW_SQL = q(
+    f"""
+SELECT month, region, segment, count(*), {r1('avg(health_score)')}, CAST(sum(current_arr) AS DECIMAL(28,2)),
+       CAST(coalesce(sum(current_arr) FILTER (health_score < 50), 0) AS DECIMAL(28,2)),
+       count(*) FILTER (health_status = 'Healthy'), count(*) FILTER (health_status = 'Monitor'),
+       count(*) FILTER (health_status = 'At Risk'), count(*) FILTER (health_status = 'Critical'),
+       count(*) FILTER (health_status = 'Churning')
+FROM account_health_monthly h JOIN csm_reps ON csm_id = h.rep_id
+JOIN active_contracts a ON a.account_id = h.account_id AND a.month_start = h.month
+GROUP BY GROUPING SETS ((month, region, segment), (month, region), (month, segment), (month))
+"""
+)

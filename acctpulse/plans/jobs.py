@@ -13,9 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, HealthConfig
-from ..operators import extensions, profiling, quality, reports, scoring, trend
+from ..operators import (
+    books, calibration, extensions, monthly_books, profiling, quality, reports, restatement, scoring, trend,
+)
 from ..session import checkpoint_root, shared_dir
 from ..sources import Sources
+from ..sources.sinks import publish_named, warehouse_folder
 from . import runs
 from .chain import ScoreChain
 
@@ -338,9 +341,42 @@ def renewal_precision(spark: SparkSession, root: str) -> DataFrame:
     return extensions.renewal_precision(c.src["renewals"], c.account_health_monthly)
 
 
+def weight_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted on scores that know no usage after the month they are for."""
+    c = _chain(spark, root, DEFAULT.with_(trend_method="trailing"))
+    checkpoint_root(spark)
+    return calibration.weight_calibration(c.src["renewals"], c.account_health_monthly)
+
+
+def rep_book_history(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return books.rep_book_history(c.src["account_assignments"], c.scores_with_arr)
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return restatement.month_close_restatement(c.src["usage_logs"], c.src["accounts"], c.active_contracts)
+
+
+def ticket_backlog(spark: SparkSession, root: str, baseline: float = TICKET_BASELINE) -> DataFrame:
+    s = Sources(spark, root)
+    return monthly_books.ticket_backlog(s["tickets"], s["ticket_dates"], baseline)
+
+
+def product_consumption(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return monthly_books.product_consumption(s["product_credits"], s["entitlements"])
+
+
+def executive_view(spark: SparkSession, root: str) -> DataFrame:
+    """Published as the table ``executive_view``; each run replaces the earlier version."""
+    c = _chain(spark, root)
+    return publish_named(reports.executive_view(c.scores_with_arr, c.src["csm_reps"]), "executive_view")
+
+
 # -- full runs --------------------------------------------------------------------
 def load_sources(spark: SparkSession, root: str) -> DataFrame:
-    return runs.load_sources(spark, root, shared_dir(spark, "acctpulse", "sources", fresh=True))
+    return runs.load_sources(spark, root, warehouse_folder(spark))
 
 
 def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +389,7 @@ def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
 def health_scoring_run(spark: SparkSession, root: str) -> DataFrame:
     """The scoring run with the quality gate overridden: the run still evaluates and
     logs the gate, but scores inputs that fail it."""
-    out = shared_dir(spark, "acctpulse", "scoring", fresh=True)
+    out = warehouse_folder(spark)
     return runs.health_scoring_run(
         Sources(spark, root), out + "/tables", override=True, export_dir=out + "/exports"
     )

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten raw sources.
+"""Declared schemas of the ten raw sources and of three dated histories.
 
 Every column is nullable, so the quality checks can see bad rows; ids and labels are
 strings, days are dates, amounts DECIMAL(18,2), credits BIGINT.
@@ -78,6 +78,27 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Dated histories, which the monthly score does not need.
+SCHEMAS |= {
+    "account_assignments": _schema(
+        ("account_id", T.StringType()),
+        ("rep_id", T.StringType()),
+        ("assigned_on", T.DateType()),
+    ),
+    "ticket_dates": _schema(
+        ("ticket_id", T.StringType()),
+        ("opened_on", T.DateType()),
+        ("closed_on", T.DateType()),
+    ),
+    "product_credits": _schema(
+        ("event_id", T.StringType()),
+        ("account_id", T.StringType()),
+        ("product_id", T.StringType()),
+        ("date", T.DateType()),
+        ("credits", AMOUNT),
+    ),
+}
+
 # The five sources the monthly score reads.
 SCORING_SOURCES: tuple[str, ...] = (
     "csm_reps",

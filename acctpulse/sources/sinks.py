@@ -7,12 +7,18 @@ written by the executors; nothing passes through the Spark driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """A new folder for published tables in the session's warehouse, which all machines share."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/acctpulse/{uuid.uuid4().hex}"
+
+
 def publish_table(
     df: DataFrame,
     name: str,
@@ -45,6 +51,19 @@ def name_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
 
+def publish_named(df: DataFrame, name: str) -> DataFrame:
+    """Write a new version of the table ``name`` to the warehouse and return it as stored.
+
+    Each version has its own folder, and the name moves to it once it is complete. So readers
+    never see a half-written table, and a run that stops leaves the earlier version in place.
+    """
+    spark = df.sparkSession
+    path = f"{warehouse_folder(spark)}/{name}"
+    publish_table(df, name, path=path)
+    name_table(spark, name, path)
+    return spark.table(name)
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a headed CSV copy, replacing any earlier export at ``path``. Blanks around
     values are kept, since ids that differ only in them are different ids."""

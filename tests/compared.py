@@ -23,11 +23,11 @@ def data_dir(name: str) -> str:
 def duck(folder: str):
     import duckdb
 
-    from acctpulse.sources import SOURCE_NAMES
+    from acctpulse.sources import SCHEMAS
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SOURCE_NAMES:
+    for t in SCHEMAS:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

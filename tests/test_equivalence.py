@@ -74,6 +74,11 @@ PAIRS = {
     "load_sources": sql.LOAD_SOURCES_SQL,
     "usage_log_upsert": sql.USAGE_LOG_UPSERT_SQL,
     "health_scoring_run": sql.HEALTH_SCORING_RUN_SQL,
+    "month_close_restatement": sql.MONTH_CLOSE_RESTATEMENT_SQL,
+    "rep_book_history": sql.REP_BOOK_HISTORY_SQL,
+    "ticket_backlog": sql.TICKET_BACKLOG_SQL,
+    "product_consumption": sql.PRODUCT_CONSUMPTION_SQL,
+    "executive_view": sql.EXECUTIVE_VIEW_SQL,
 }
 
 
