@@ -76,23 +76,33 @@ class Lexicon:
         return hits, self.weights[at[hits]]
 
 
+def passages(at: np.ndarray, words: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, float]]:
+    """Toxic passages (first word, end, score) from the places, hashes and weights of all
+    occurrences of weighted words in a text.
+
+    All occurrences shape the passages. Within one, a word then counts only where it comes
+    first, so repeating a word doesn't make a passage worse.
+    """
+
+    def found(chosen: np.ndarray) -> list[tuple[int, int, float]]:
+        gaps = (np.diff(at[chosen], prepend=at[chosen[0]] - 1) - 1) * DRIFT
+        return maximal_segments(weights[chosen].tolist(), gaps.tolist())
+
+    out = []
+    for a, b, _ in found(np.arange(len(at))) if len(at) else ():
+        first = a + np.sort(np.unique(words[a : b + 1], return_index=True)[1])
+        out += [(int(at[first[i]]), int(at[first[j]]) + 1, score) for i, j, score in found(first)]
+    return out
+
+
 def text_segments(texts: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
-    """For each text its number of words and its segments (first word, end, score)."""
+    """For each text its number of words and its toxic passages (first word, end, score)."""
     for part in slices(texts, NON_ALPHANUMERIC, fold_case=True):
         hits, values = lexicon(part.hashes)
         cuts = np.searchsorted(hits, part.bounds)
         for i in range(len(part.bounds) - 1):
             own = slice(cuts[i], cuts[i + 1])
-            at, found = hits[own], []
-            if len(at):
-                # A word counts where it comes first, however often a text repeats it.
-                first = np.sort(np.unique(part.hashes[at], return_index=True)[1])
-                at, weights = at[first], values[own][first]
-                gaps = np.diff(at, prepend=at[0] - 1) - 1
-                segments = maximal_segments(weights.tolist(), (gaps * DRIFT).tolist())
-                begin = part.bounds[i]
-                found = [(int(at[a] - begin), int(at[b] - begin) + 1, score) for a, b, score in segments]
-            yield int(part.bounds[i + 1] - part.bounds[i]), found
+            yield int(part.bounds[i + 1] - part.bounds[i]), passages(hits[own] - part.bounds[i], part.hashes[hits[own]], values[own])
 
 
 @dataclass
@@ -197,7 +207,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     chance = best[(toxic == 0) & (best > 0)]
     # Moments of the extreme-value distribution; texts without a segment say nothing of it.
     model.scale = max(0.25, float(np.std(chance)) * np.sqrt(6) / np.pi) if len(chance) > 9 else 0.5
-    model.location = 0.0
+    lengths = np.log(np.maximum(n[(toxic == 0) & (best > 0)], 1))
+    model.location = float(np.mean(chance) - model.scale * (np.mean(lengths) + np.euler_gamma)) if len(chance) > 9 else 0.0
     segments = lambda i: [(0, 1, best[i]), (0, 1, total[i] - best[i])] if best[i] else []
     x = np.array([model.features(int(n[i]), segments(i)) for i in range(len(n))])
     model.curve = _logistic(x, toxic)
