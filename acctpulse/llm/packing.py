@@ -8,8 +8,8 @@ of each length to take, and the same filling is repeated while the counts last.
 
 Every Spark partition packs its own documents as they stream through, so nothing is
 shuffled and memory stays bounded: only remainders that fill no window exactly wait for
-the next rows. At the end of the partition those are cut to fill windows, and the last
-one is cut into lengths that are powers of two, which need no padding.
+the next rows. When too many wait, and at the end of the partition, they are cut to fill
+windows, and the last one is cut into lengths that are powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ TOKENIZER = "byte_bpe_50k.json"
 #: Encoded words kept by each Python worker; when there are more, it starts anew.
 CACHED_WORDS = 500_000
 ROWS_AT_ONCE = 256
+#: Most tokens that wait for a window they fill exactly; beyond it, half of them are cut.
+WAITING_TOKENS = 1 << 20
 
 _PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
@@ -160,14 +162,17 @@ class Packer:
                 if not counts[length]:
                     del lengths[bisect_left(lengths, length)]
         self.waiting = {length: pieces for length, pieces in self.waiting.items() if pieces}
+        if sum(length * len(pieces) for length, pieces in self.waiting.items()) > WAITING_TOKENS:
+            self.cut(WAITING_TOKENS // 2)
 
-    def finish(self) -> None:
-        """Cut what still waits into full windows and then into powers of two."""
+    def cut(self, most: int = 0) -> None:
+        """Cut waiting pieces into full windows, and the last of them into powers of two, until
+        no more than ``most`` tokens wait."""
         pieces = [piece for length in sorted(self.waiting, reverse=True) for piece in self.waiting[length]]
         left = sum(len(piece[2]) // 4 for piece in pieces)
         self.waiting = {}
         pieces.reverse()
-        while left:
+        while left > most:
             room = self.capacity if left >= self.capacity else 1 << (left.bit_length() - 1)
             left, window = left - room, []
             while room:
@@ -178,6 +183,8 @@ class Packer:
                 window.append((doc, start, ids, tokens))
                 room -= len(ids) // 4
             self._place(window)
+        for piece in pieces:
+            self.waiting.setdefault(len(piece[2]) // 4, []).append(piece)
 
 
 PIECES = (
@@ -208,7 +215,7 @@ def pack(
                     packer.add(doc, encoder.encode(text or "") + end)
                 packer.fill()
                 yield from _emit(packer)
-        packer.finish()
+        packer.cut()
         yield from _emit(packer)
 
     return docs.select("doc_id", F.col("text")).mapInArrow(run, PIECES)
