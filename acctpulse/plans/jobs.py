@@ -400,6 +400,6 @@ def usage_log_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the usage table, as one delivery, into a fresh current-usage table."""
     from ..streaming import UsageTable
 
-    table = UsageTable(spark, shared_dir(spark, "acctpulse", "usage_current", fresh=True))
-    table.merge(Sources(spark, root)["usage_logs"], batch_id=0)
+    table = UsageTable(spark, f"{warehouse_folder(spark)}/usage")
+    table.merge(Sources(spark, root)["usage_logs"])
     return table.current()

@@ -1,24 +1,17 @@
 """A current usage table with one row per ``log_id``, the latest arrival winning.
 
-A merge writes one delivery, reduced to its latest row per ``log_id``, to a new folder and
-only then records it in the table's log (``_log``, one Parquet row per merge). Readers take
-the recorded deliveries together and keep the row with the greatest ``ingested_at``; on a
-tie the row merged first stays, so replaying a delivery changes nothing and a stream may
-repeat its last one after a stop. Batch ids are only noted: another stream or checkpoint
-may use the same ones.
-
-After ``compact_after`` deliveries the next merge writes the whole table, which readers then
-start from. Files are never removed here, since a reader may still use them; folders that
-the log names before its last whole table can be deleted when no reader needs them.
+Deliveries are appended to one Parquet table, and the current rows are derived from it: per
+``log_id`` the row with the greatest ``ingested_at``, on a tie the one merged first. So
+replaying a delivery changes nothing, and a stream may repeat its last one after a stop.
+Spark adds a delivery's files only once all are written.
+
 The reduction is a ``groupBy(log_id)`` with ``max_by``, and ``log_id`` has no hot key.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,16 +20,14 @@ from ..sources.schemas import SCHEMAS
 
 USAGE_SCHEMA = SCHEMAS["usage_logs"]
 COLUMNS = [f.name for f in USAGE_SCHEMA.fields]
+DELIVERED = T.StructType([*USAGE_SCHEMA.fields, T.StructField("merged_at", T.TimestampType())])
+
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("batch_id", T.LongType(), True),
-        T.StructField("rows", T.LongType(), False),
-        T.StructField("folder", T.StringType(), False),
-        T.StructField("whole", T.BooleanType(), False),
-    ]
-)
+def _latest(rows: DataFrame, first: Column) -> DataFrame:
+    """One row per log_id, the latest arrival; of equal ones that with the greatest ``first``."""
+    others = [c for c in COLUMNS if c != "log_id"]
+    best = rows.groupBy("log_id").agg(F.max_by(F.struct(*others), F.struct("ingested_at", first)).alias("r"))
+    return best.select("log_id", "r.*")
 
 
 def latest_per_log_id(*parts: DataFrame) -> DataFrame:
@@ -44,60 +35,30 @@ def latest_per_log_id(*parts: DataFrame) -> DataFrame:
     at the same time, the one of the earliest table stays."""
     rows = None
     for place, part in enumerate(parts):
-        part = part.select(*COLUMNS).withColumn("_rank", F.lit(-place))
+        part = part.select(*COLUMNS, F.lit(-place).alias("_rank"))
         rows = part if rows is None else rows.unionByName(part)
-    best = rows.groupBy("log_id").agg(
-        F.max_by(F.struct(*[c for c in COLUMNS if c != "log_id"]), F.struct("ingested_at", "_rank")).alias("r")
-    )
-    return best.select("log_id", *[F.col(f"r.{c}").alias(c) for c in COLUMNS if c != "log_id"])
+    return _latest(rows, F.col("_rank"))
 
 
 class UsageTable:
-    """The current usage table under ``root``."""
+    """The usage table under the folder ``root``, which only merges write to."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 20):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.compact_after = compact_after
-        self.log_path = os.path.join(root, "_log")
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception as exc:  # the log does not exist before the first merge
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def _merged(self) -> list[Row]:
-        """Log rows from the last whole table on, ``compact_after`` + 1 at most."""
-        log = self._log()
-        if log is None:
-            return []
-        last = log.where("whole").agg(F.max("version")).first()[0]
-        return log.where(F.col("version") >= last).orderBy("version").collect()
-
-    def _parts(self, merged: list[Row]) -> list[DataFrame]:
-        return [self.spark.read.schema(USAGE_SCHEMA).parquet(os.path.join(self.root, m["folder"])) for m in merged]
+    def merge(self, delivery: DataFrame) -> None:
+        """Add one delivery, reduced to its latest row per ``log_id``."""
+        latest_per_log_id(delivery).withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(self.root)
 
     def current(self) -> DataFrame:
-        parts = self._parts(self._merged())
-        if not parts:
+        try:
+            rows = self.spark.read.schema(DELIVERED).parquet(self.root)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], USAGE_SCHEMA)
-        return parts[0] if len(parts) == 1 else latest_per_log_id(*parts)
-
-    def merge(self, delivery: DataFrame, batch_id: int | None = None) -> int:
-        """Merge one delivery; returns the table's version afterwards."""
-        merged = self._merged()
-        version = merged[-1]["version"] + 1 if merged else 1
-        whole = not merged or len(merged) > self.compact_after
-        rows = latest_per_log_id(*(self._parts(merged) if whole else []), delivery)
-        folder = f"v={version}-{uuid.uuid4().hex}"
-        path = os.path.join(self.root, folder)
-        rows.write.parquet(path)
-        entry = (version, batch_id, self.spark.read.parquet(path).count(), folder, whole)
-        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return version
+        return _latest(rows, -F.unix_micros("merged_at"))
 
 
 def start_usage_upsert(
@@ -106,7 +67,7 @@ def start_usage_upsert(
     """Merge a stream of usage deliveries into ``table``, one merge per micro-batch."""
     w = (
         deliveries.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id))
+        .foreachBatch(lambda batch, _: table.merge(batch))
     )
     if trigger:
         w = w.trigger(**trigger)

@@ -100,12 +100,12 @@ def test_merge_is_idempotent_and_split_deliveries_equal_one(spark):
     part1, part2 = usage_rows(spark, rows[:25]), usage_rows(spark, rows[25:])
 
     one = UsageTable(spark, tempfile.mkdtemp(prefix="acctpulse-test-upsert-"))
-    one.merge(whole, batch_id=0)
+    one.merge(whole)
 
     split = UsageTable(spark, tempfile.mkdtemp(prefix="acctpulse-test-upsert-"))
-    split.merge(part1, batch_id=0)
-    split.merge(part2, batch_id=1)
-    split.merge(part2, batch_id=1)
+    split.merge(part1)
+    split.merge(part2)
+    split.merge(part2)
     split.merge(part1)
 
     cols = ["log_id", "account_id", "date", "compute_credits_consumed", "ingested_at"]
@@ -127,8 +127,7 @@ def test_streamed_deliveries_merge_exactly_once_across_restarts(spark):
         stream = spark.readStream.schema(SCHEMAS["usage_logs"]).option("maxFilesPerTrigger", 1).parquet(src)
         start_usage_upsert(stream, table, ckpt, trigger={"availableNow": True}).awaitTermination()
 
-    # Rows merged before the stream carry the number of its first delivery.
-    table.merge(usage_rows(spark, [("L0", "A", "2025-01-01", 7)]), batch_id=0)
+    table.merge(usage_rows(spark, [("L0", "A", "2025-01-01", 7)]))
     deliver(a, src, 0)
     run()
     deliver(b, src, 1)
@@ -138,13 +137,11 @@ def test_streamed_deliveries_merge_exactly_once_across_restarts(spark):
     assert got == [("L0", Decimal("7.00")), ("L1", Decimal("1.00")), ("L2", Decimal("5.00")), ("L3", Decimal("3.00"))]
 
 
-def test_deliveries_are_stored_alone_until_the_table_is_written_whole(spark):
-    table = UsageTable(spark, tempfile.mkdtemp(prefix="acctpulse-test-upsert-"), compact_after=2)
+def test_any_number_of_deliveries_gives_one_current_row_each(spark):
+    table = UsageTable(spark, os.path.join(tempfile.mkdtemp(prefix="acctpulse-test-upsert-"), "table"))
+    assert table.current().count() == 0
     for i in range(5):
-        delivery = [("L", "A", "2025-01-01", i, f"2025-02-0{i + 1}T00:00:00"), (f"L{i}", "A", "2025-01-01", i)]
-        assert table.merge(usage_rows(spark, delivery)) == i + 1
-    log = spark.read.parquet(table.log_path).orderBy("version").collect()
-    assert [r["whole"] for r in log] == [True, False, False, True, False]
-    assert [r["rows"] for r in log] == [2, 2, 2, 5, 2]
+        delivery = [("L", "A", "2025-01-01", i, f"2025-02-0{i + 1}T00:00:00"), (f"L{i}", "A", "2025-01-01", i), ("tie", "A", "2025-01-01", i)]
+        table.merge(usage_rows(spark, delivery))
     got = dict(rows_of(table.current(), ["log_id", "compute_credits_consumed"]))
-    assert got == {"L": Decimal("4.00"), **{f"L{i}": Decimal(f"{i}.00") for i in range(5)}}
+    assert got == {"L": Decimal("4.00"), "tie": Decimal("0.00"), **{f"L{i}": Decimal(f"{i}.00") for i in range(5)}}
