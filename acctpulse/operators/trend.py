@@ -189,10 +189,16 @@ def trailing_trend(daily: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
         F.sum(y).cast(EXACT).alias("_sy"),
         F.sum(y * x.cast("decimal(10,0)")).cast(EXACT).alias("_sxy"),
     )
+    return score_of_sums(sums, cfg)
+
+
+def score_of_sums(sums: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Slope, mean, 30-day rate and band of each row's trend, from its number of days and the
+    sums over them (``n_days``, ``_sx``, ``_sxx``, ``_sy``, ``_sxy``)."""
+    keys = [c for c in sums.columns if c not in ("n_days", "_sx", "_sxx", "_sy", "_sxy")]
     slope = regression_slope("n_days", "_sx", "_sy", "_sxy", "_sxx")
     out = sums.select(
-        "account_id",
-        "month_start",
+        *keys,
         "n_days",
         slope.alias("slope_per_day"),
         (as_double("_sy") / F.col("n_days").cast("double")).alias("avg_daily"),

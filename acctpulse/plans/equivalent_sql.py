@@ -958,3 +958,51 @@ JOIN active_contracts a ON a.account_id = h.account_id AND a.month_start = h.mon
 GROUP BY GROUPING SETS ((month, region, segment), (month, region), (month, segment), (month))
 """
 )
+
+WEEKLY_HEALTH_SCORE_SQL = q(
+    f"""
+SELECT account_id, week_start, floor(weighted / 100.0 + 0.5) / 100.0 AS health_score,
+       CASE WHEN weighted >= 800000 THEN 'Healthy' WHEN weighted >= 650000 THEN 'Monitor'
+            WHEN weighted >= 500000 THEN 'At Risk' WHEN weighted >= 350000 THEN 'Critical' ELSE 'Churning' END,
+       consumption, deployment, stability, expansion, trend, ratio > 1.2, ratio
+FROM (SELECT *, 25 * round(consumption * 100)::BIGINT + 25 * round(deployment * 100)::BIGINT + 20 * round(stability * 100)::BIGINT
+               + 15 * round(expansion * 100)::BIGINT + 15 * round(trend * 100)::BIGINT AS weighted
+      FROM (SELECT *, CASE WHEN ratio IS NULL THEN 0.0
+                           WHEN ratio > 1.2 THEN {r2('least(ratio, 1.1) / 1.1 * 100.0 * 0.85')}
+                           ELSE {r2('least(ratio, 1.1) / 1.1 * 100.0')} END AS consumption
+            FROM week_scores))
+""",
+    f"""
+weeks AS (
+  SELECT week_start, greatest(week_start, {P0}) AS d0, least(CAST(week_start + INTERVAL 6 DAY AS DATE), {P1}) AS d1
+  FROM (SELECT CAST(unnest(generate_series(DATE '2024-12-30', {P1}, INTERVAL 7 DAY)) AS DATE) AS week_start)
+),
+week_contracts AS (
+  SELECT account_id, week_start, d0, d1, date_diff('day', d0, d1) + 1 AS d, max(included_monthly_compute_credits) AS credits,
+         min(annual_commit_dollars)::DOUBLE AS least_arr, sum(annual_commit_dollars)::DOUBLE AS arr
+  FROM weeks JOIN contracts ON start_date <= d1 AND end_date >= d0 AND start_date <= end_date
+  JOIN (SELECT DISTINCT account_id FROM accounts) USING (account_id) GROUP BY ALL
+),
+used_days AS (
+  SELECT account_id, date, sum(compute_credits_consumed) AS y, date_diff('day', {P0}, date) AS x FROM clean_usage GROUP BY account_id, date
+),
+week_usage AS (
+  SELECT w.account_id, week_start, sum(y) FILTER (date >= d0) AS used, count(*) FILTER (date >= d0) AS active, count(*) AS n,
+         sum(x) AS sx, sum(x * x) AS sxx, CAST(sum(y) AS DECIMAL(30,2)) AS sy, CAST(sum(y * x) AS DECIMAL(30,2)) AS sxy
+  FROM week_contracts w JOIN used_days u ON u.account_id = w.account_id AND date BETWEEN d1 - 119 AND d1 GROUP BY ALL
+),
+week_colours AS (
+  SELECT w.account_id, week_start, avg(CASE health_color WHEN 'Green' THEN 100 WHEN 'Yellow' THEN 60 ELSE 20 END) AS colour
+  FROM week_contracts w JOIN health_snapshots h ON h.account_id = w.account_id AND date BETWEEN d0 AND d1 GROUP BY ALL
+),
+week_scores AS (
+  SELECT w.account_id, w.week_start, coalesce(used, 0)::DOUBLE / nullif(credits * d / 30.0::DOUBLE, 0) AS ratio,
+         {r2('coalesce(active, 0)::DOUBLE / d * 100.0')} AS deployment, coalesce({r2('colour')}, 50.0) AS stability,
+         CASE WHEN least_arr = 0 THEN 66.67 ELSE {r2('least(arr / least_arr, 1.5) / 1.5 * 100.0')} END AS expansion,
+         CASE WHEN n IS NULL THEN 50.0
+              ELSE {band(f"({slope('n', 'sx', 'sy', 'sxy', 'sxx')} * 30.0 / nullif(sy::DOUBLE / n, 0))")} END AS trend
+  FROM week_contracts w LEFT JOIN week_usage u ON u.account_id = w.account_id AND u.week_start = w.week_start
+  LEFT JOIN week_colours c ON c.account_id = w.account_id AND c.week_start = w.week_start
+)
+""",
+)

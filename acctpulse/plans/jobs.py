@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, HealthConfig
 from ..operators import (
-    books, calibration, extensions, monthly_books, profiling, quality, reports, restatement, scoring, trend,
+    books, calibration, extensions, monthly_books, profiling, quality, reports, restatement, scoring, trend, weekly,
 )
 from ..session import checkpoint_root, shared_dir
 from ..sources import Sources
@@ -358,6 +358,11 @@ def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     return restatement.month_close_restatement(c.src["usage_logs"], c.src["accounts"], c.active_contracts)
 
 
+def weekly_health_score(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    return weekly.weekly_health_score(c.src["contracts"], c.daily, c.src["health_snapshots"], c.src["accounts"])
+
+
 def ticket_backlog(spark: SparkSession, root: str, baseline: float = TICKET_BASELINE) -> DataFrame:
     s = Sources(spark, root)
     return monthly_books.ticket_backlog(s["tickets"], s["ticket_dates"], baseline)

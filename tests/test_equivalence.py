@@ -76,6 +76,7 @@ PAIRS = {
     "health_scoring_run": sql.HEALTH_SCORING_RUN_SQL,
     "month_close_restatement": sql.MONTH_CLOSE_RESTATEMENT_SQL,
     "rep_book_history": sql.REP_BOOK_HISTORY_SQL,
+    "weekly_health_score": sql.WEEKLY_HEALTH_SCORE_SQL,
     "ticket_backlog": sql.TICKET_BACKLOG_SQL,
     "product_consumption": sql.PRODUCT_CONSUMPTION_SQL,
     "executive_view": sql.EXECUTIVE_VIEW_SQL,

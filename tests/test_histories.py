@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from acctpulse.config import DEFAULT
-from acctpulse.operators import books, calibration, monthly_books, reports, restatement, staging
-from frames import accounts, contracts, d, frame, money, usage
+from acctpulse.operators import books, calibration, monthly_books, reports, restatement, staging, weekly
+from frames import accounts, contracts, d, frame, health, money, usage
 
 SCORES = "account_id string, month date, health_score double, current_arr decimal(18,2), rep_id string, health_status string"
 
@@ -123,3 +123,21 @@ def test_one_outcome_alone_fits_no_weights(spark):
     got = calibration.weight_calibration(renewals, table, DEFAULT).collect()
     assert {(r.coefficient, r.fitted_weight, r.renewals_used) for r in got} == {(None, None, 300)}
     assert calibration.weight_calibration(renewals.where("false"), table).first().renewals_used == 0
+
+
+def test_a_week_counts_its_own_days_of_the_commitment(spark):
+    active = contracts(spark, [("k", "A", "2025-01-01", "2025-01-12", 100, 3_000), ("x", "X", "2025-01-01", "2025-01-12", 100, 3_000)])
+    rows = [("a", "A", "2025-01-01", 100), ("b", "A", "2025-01-06", 300), ("c", "A", "2025-01-12", 50), ("d", "A", "2025-01-13", 999)]
+    known, colours = accounts(spark, ["A"]), health(spark, [("Green", "A", "2025-01-05", 1), ("Red", "A", "2025-01-06", 1)])
+    daily = staging.daily_usage(usage(spark, rows), known)
+    got = {r.week_start.isoformat(): r for r in weekly.weekly_health_score(active, daily, colours, known).collect()}
+    assert set(got) == {"2024-12-30", "2025-01-06"}
+    first, second = got["2024-12-30"], got["2025-01-06"]
+    # Five days of the first week lie in 2025: 500 credits are committed, of the next 700.
+    assert (first.consumption_ratio, second.consumption_ratio) == (0.2, 0.5)
+    assert (first.deployment_score, second.deployment_score) == (20.0, 28.57)
+    assert (first.stability_score, second.stability_score) == (100.0, 20.0)
+    # One used day has no slope; over three days the credits fall by about 3 a day from a mean of 150.
+    assert (first.trend_score, second.trend_score) == (0.0, 0.0)
+    # 0.25 x 18.18 + 0.25 x 20 + 0.2 x 100 + 0.15 x 66.67
+    assert first.health_score == 39.55
