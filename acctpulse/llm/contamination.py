@@ -63,7 +63,7 @@ def smallest_hashes(df: DataFrame, n: int) -> DataFrame:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Each distinct window (n words, joined by spaces), its smallest hash and its items."""
     items = benchmark.select("item_id", words(F.col("text")).alias("words"))
-    items = items.where("item_id is not null and size(words) > 0").withColumn("n", F.least(F.size("words"), F.lit(WINDOW)))
+    items = items.where("size(words) > 0").withColumn("n", F.least(F.size("words"), F.lit(WINDOW)))
     lengths = [row.n for row in items.select("n").distinct().collect()]  # WINDOW values at most
     found = None
     for n in sorted(lengths) or [WINDOW]:
@@ -84,7 +84,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in each document, one row per document that has any.
 
     ``docs`` has the distinct numbers ``ROW`` and text, ``benchmark`` item_id and text; null
-    texts have no words. Gives ``ROW``, ``hits`` (places of the words in passages, from 0)
+    texts have no words, and an item without an id counts but isn't named. Gives ``ROW``, ``hits`` (places of the words in passages, from 0)
     and ``items`` (ids as text, sorted).
     """
     docs = docs.select(ROW, "text")
@@ -149,5 +149,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
-    docs = numbered(docs)
-    return docs.join(overlaps(docs, benchmark).select(ROW), ROW, "left_anti").drop(ROW)
+    rows = numbered(docs.select(F.struct("*").alias("doc")))
+    return rows.join(overlaps(rows.select(ROW, "doc.text"), benchmark).select(ROW), ROW, "left_anti").select("doc.*")
