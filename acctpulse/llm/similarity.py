@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
+from .groups import look_up, with_totals
 from .tables import stored
 from .words import NON_ALPHANUMERIC, Slice, slices
 
@@ -170,8 +171,12 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     signed = stored(signatures(docs, *choose_bands(threshold, recall)), "signatures")
-    classes = signed.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    members = stored(signed.select("doc_id", "a", "b").join(classes, ["a", "b"]).select("doc_id", "first", "copies"), "copies")
+    members = with_totals(
+        signed.select("doc_id", "a", "b"), ["a", "b"], F.col("doc_id"),
+        [F.min("doc_id").alias("first"), F.count("*").alias("copies")],
+        [F.min("first").alias("first"), F.sum("copies").alias("copies")],
+    )
+    members = stored(members.select("doc_id", "first", "copies"), "copies")
     chosen = members.where("doc_id = first").select("doc_id", "copies")
 
     keys = signed.join(chosen.select("doc_id"), "doc_id").select("doc_id", F.posexplode("bands").alias("band", "key"))
@@ -191,7 +196,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     compared = stored(_compared(pairs, threshold), "links")
     joined = components(compared.select("a", "b")).withColumnRenamed("node", "first")
     links = compared.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    found = members.join(joined, "first", "left").join(links, "first", "left").select(
+    found = look_up(members, ["first"], F.col("doc_id"), joined.join(links, "first", "full")).select(
         "doc_id",
         F.coalesce("component", "first").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
