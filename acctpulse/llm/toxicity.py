@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from .tables import stored
-from .words import NON_ALPHANUMERIC, Slice, slices
+from .words import NON_ALPHANUMERIC, slices
 
 #: Most labelled documents that the model is fitted on; which ones, a hash of the id decides.
 TRAINING_ROWS = 20_000
