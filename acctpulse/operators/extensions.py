@@ -86,15 +86,20 @@ def regional_weighted_score(rep_health: DataFrame) -> DataFrame:
     )
 
 
+def payout_percent(score: str) -> F.Column:
+    """Variable-pay percentage by rep score."""
+    s = F.col(score)
+    return F.when(s >= 80, 100).when(s >= 65, 85).when(s >= 50, 70).when(s.isNotNull(), 50).cast("int")
+
+
 def payout_tier(rep_health: DataFrame) -> DataFrame:
     """Variable-pay percentage by rep score, and whether an improvement plan applies."""
-    s = F.col("health_score")
-    pct = F.when(s >= 80, 100).when(s >= 65, 85).when(s >= 50, 70).when(s.isNotNull(), 50)
+    pct = payout_percent("health_score")
     return rep_health.select(
         "csm_id",
         "month",
         "health_score",
-        pct.cast("int").alias("payout_pct"),
+        pct.alias("payout_pct"),
         (pct == 50).alias("improvement_plan"),
     )
 

@@ -54,6 +54,20 @@ def largest_live_contract(contracts: DataFrame, cfg: HealthConfig = DEFAULT) ->
     )
 
 
+def account_details(ahm: DataFrame, accounts: DataFrame, contracts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Account scores of all months with company name and largest live contract value."""
+    acc = accounts.select("account_id", "company_name", "industry", "rep_id").where(
+        F.col("account_id").isNotNull()
+    )
+    return (
+        ahm.drop("industry", "rep_id")
+        .join(acc, "account_id", "inner")
+        .join(largest_live_contract(contracts, cfg), "account_id", "left")
+        .withColumn("arr", F.coalesce("arr", F.lit(0)).cast("decimal(18,2)"))
+        .select("month", *DETAIL_COLUMNS)
+    )
+
+
 def account_detail(
     ahm: DataFrame,
     accounts: DataFrame,
@@ -64,17 +78,8 @@ def account_detail(
 ) -> DataFrame:
     """One month of account scores with company name and largest live contract value,
     in ascending account id order (first ``limit`` rows)."""
-    m = ahm.where(F.col("month") == F.lit(_month(cfg, month))).drop("industry", "rep_id")
-    acc = accounts.select("account_id", "company_name", "industry", "rep_id").where(
-        F.col("account_id").isNotNull()
-    )
-    out = (
-        m.join(acc, "account_id", "inner")
-        .join(largest_live_contract(contracts, cfg), "account_id", "left")
-        .withColumn("arr", F.coalesce("arr", F.lit(0)).cast("decimal(18,2)"))
-        .select(*DETAIL_COLUMNS)
-        .orderBy("account_id")
-    )
+    m = ahm.where(F.col("month") == F.lit(_month(cfg, month)))
+    out = account_details(m, accounts, contracts, cfg).select(*DETAIL_COLUMNS).orderBy("account_id")
     return out.limit(limit) if limit is not None else out
 
 
@@ -94,21 +99,22 @@ def rep_leaderboard(
     return df.drop("month").orderBy(F.col("health_score").asc_nulls_first(), F.col("csm_id").asc())
 
 
-def portfolio_by_status(ahm: DataFrame, month: date | None = None, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    """Per status: accounts, mean score (one place), accounts under 50, churning."""
-    return (
-        ahm.where(F.col("month") == F.lit(_month(cfg, month)))
-        .groupBy("health_status")
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("account_count"),
-            r1(mean_score("health_score")).alias("avg_score"),
-            F.count_if(F.col("health_score") < F.lit(cfg.at_risk_below)).cast("long").alias("accounts_at_risk"),
-            F.count_if(F.col("health_status") == "Churning").cast("long").alias("churning"),
-        )
-        .orderBy(F.col("account_count").desc(), F.col("health_status").asc())
+def status_groups(ahm: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Per month and status: accounts, mean score (one place), accounts under 50, churning."""
+    return ahm.groupBy("month", "health_status").agg(
+        F.count(F.lit(1)).cast("long").alias("account_count"),
+        r1(mean_score("health_score")).alias("avg_score"),
+        F.count_if(F.col("health_score") < F.lit(cfg.at_risk_below)).cast("long").alias("accounts_at_risk"),
+        F.count_if(F.col("health_status") == "Churning").cast("long").alias("churning"),
     )
 
 
+def portfolio_by_status(ahm: DataFrame, month: date | None = None, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """The status groups of one month, largest first."""
+    groups = status_groups(ahm.where(F.col("month") == F.lit(_month(cfg, month))), cfg)
+    return groups.drop("month").orderBy(F.col("account_count").desc(), F.col("health_status").asc())
+
+
 def portfolio_kpis(ahm: DataFrame, month: date | None = None, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """One row: accounts, mean score over all of them, accounts below Monitor, churning."""
     st = F.col("health_status")

@@ -20,12 +20,12 @@ from ..functions import day_bit, day_index, in_period, month_start
 AMOUNT = "decimal(18,2)"
 
 
-def contract_months(contracts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+def contract_months(contracts: DataFrame, cfg: HealthConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per contract row and period month it overlaps by at least one day.
 
     A contract ending before it starts, or lying wholly outside the period, yields no
     rows. The months are generated per contract (explode of a month sequence), so no
-    interval join is planned.
+    interval join is planned. ``keep`` names further contract columns to keep.
     """
     lo = F.greatest(month_start("start_date"), F.lit(cfg.first_month))
     hi = F.least(month_start("end_date"), F.lit(cfg.last_month))
@@ -44,6 +44,7 @@ def contract_months(contracts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFr
             F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("month_start"),
             "annual_commit_dollars",
             "included_monthly_compute_credits",
+            *keep,
         )
     )
 

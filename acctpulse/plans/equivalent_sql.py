@@ -1006,3 +1006,122 @@ week_scores AS (
 )
 """,
 )
+
+USAGE_IN_CONTRACT_GAPS_SQL = f"""
+WITH valid AS (SELECT account_id, start_date, end_date FROM contracts WHERE start_date <= end_date),
+free_days AS (
+  SELECT a.account_id, CAST(d.range AS DATE) AS day
+  FROM accounts a CROSS JOIN range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 DAY) d
+  WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.account_id = a.account_id AND d.range BETWEEN v.start_date AND v.end_date)
+),
+gaps AS (
+  SELECT account_id, min(day) AS gap_start, max(day) AS gap_end
+  FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY account_id ORDER BY day) AS INTEGER) AS island FROM free_days)
+  GROUP BY account_id, island
+)
+SELECT g.account_id, gap_start, gap_end,
+       EXISTS (SELECT 1 FROM valid v WHERE v.account_id = g.account_id AND v.start_date < gap_start)
+       AND EXISTS (SELECT 1 FROM valid v WHERE v.account_id = g.account_id AND v.end_date > gap_end) AS between_contracts,
+       count(log_id) AS usage_rows, CAST(coalesce(sum(compute_credits_consumed), 0) AS DECIMAL(18,2)) AS credits
+FROM gaps g LEFT JOIN usage_logs u ON u.account_id = g.account_id AND u.date BETWEEN gap_start AND gap_end
+GROUP BY ALL
+"""
+
+RENEWAL_PREDICTIVE_POWER_SQL = f"""
+WITH scored AS ({ACCOUNT_HEALTH_POINT_IN_TIME_SQL}),
+names AS (SELECT unnest(['health', 'consumption', 'deployment', 'stability', 'expansion', 'trend']) AS score),
+points AS (
+  SELECT n.score, r.renewed, CASE n.score WHEN 'health' THEN health_score WHEN 'consumption' THEN consumption_score
+         WHEN 'deployment' THEN deployment_score WHEN 'stability' THEN stability_score
+         WHEN 'expansion' THEN expansion_score ELSE trend_score END AS x
+  FROM renewals r JOIN scored s ON s.account_id = r.account_id AND s.month = date_trunc('month', r.renewal_date - 90)
+  CROSS JOIN names n WHERE r.renewed IS NOT NULL
+),
+ranking AS (
+  SELECT w.score, avg(CASE WHEN w.x > l.x THEN 1.0 WHEN w.x = l.x THEN 0.5 ELSE 0.0 END) AS power
+  FROM points w JOIN points l ON l.score = w.score AND w.renewed AND NOT l.renewed GROUP BY w.score
+),
+totals AS (
+  SELECT score, count_if(renewed) AS won, count_if(NOT renewed) AS lost,
+         CASE WHEN min(x) < max(x) AND bool_or(renewed) AND NOT bool_and(renewed) THEN corr(x, renewed::INTEGER) END AS correlation
+  FROM points GROUP BY score
+),
+cuts AS (
+  SELECT b.score, b.x, count_if(p.renewed) * any_value(lost) - count_if(NOT p.renewed) * any_value(won) AS apart
+  FROM (SELECT DISTINCT score, x FROM points) b JOIN points p ON p.score = b.score AND p.x >= b.x
+  JOIN totals t ON t.score = b.score WHERE won > 0 AND lost > 0 GROUP BY b.score, b.x
+  QUALIFY row_number() OVER (PARTITION BY b.score ORDER BY apart DESC, b.x) = 1
+)
+SELECT n.score, coalesce(won, 0), coalesce(lost, 0), power, correlation, x, apart / (won * lost)
+FROM names n LEFT JOIN totals t ON t.score = n.score LEFT JOIN ranking r ON r.score = n.score LEFT JOIN cuts c ON c.score = n.score
+"""
+
+TOKEN_USAGE_PAYOUTS_SQL = q(
+    f"""
+SELECT csm_id, month, active_days, token_days, health_score, adjusted,
+       CASE WHEN health_score >= 80 THEN 100 WHEN health_score >= 65 THEN 85 WHEN health_score >= 50 THEN 70 WHEN health_score IS NOT NULL THEN 50 END,
+       CASE WHEN adjusted >= 80 THEN 100 WHEN adjusted >= 65 THEN 85 WHEN adjusted >= 50 THEN 70 WHEN adjusted IS NOT NULL THEN 50 END
+FROM (SELECT r.csm_id, month, r.health_score, CAST(sum(d.active) AS BIGINT) AS active_days, CAST(sum(d.token) AS BIGINT) AS token_days,
+             {r2("CAST(sum(CAST(d.score AS DECIMAL(18,2)) * d.current_arr) AS DOUBLE) / nullif(CAST(sum(d.current_arr) AS DOUBLE), 0)")} AS adjusted
+      FROM rep_health_monthly r JOIN real_scores d USING (csm_id, month) GROUP BY ALL)
+""",
+    f"""
+token_counts AS (
+  SELECT b.account_id, b.month_start, b.current_arr, count(d.date) AS active,
+         count(*) FILTER (d.credits <= 0 OR d.credits < 0.02 * b.committed_monthly_credits / 30) AS token
+  FROM account_month_base b LEFT JOIN daily d ON d.account_id = b.account_id AND date_trunc('month', d.date) = b.month_start
+  GROUP BY ALL
+),
+real_scores AS (
+  SELECT h.rep_id AS csm_id, h.month, t.active, t.token, t.current_arr,
+         floor((25 * round(h.consumption_score * 100)::BIGINT + 20 * round(h.stability_score * 100)::BIGINT
+                + 15 * round(h.expansion_score * 100)::BIGINT + 15 * round(h.trend_score * 100)::BIGINT
+                + 25 * round({r2('(t.active - t.token)::DOUBLE / dayofmonth(last_day(h.month)) * 100.0')} * 100)::BIGINT + 50) / 100.0) / 100.0 AS score
+  FROM account_health_monthly h JOIN token_counts t ON t.account_id = h.account_id AND t.month_start = h.month
+)
+""",
+)
+
+DQ_SCORE_IMPACT_SQL = f"""
+WITH suspects AS MATERIALIZED (SELECT DISTINCT account_id FROM ({DQ_EXPANSION_LEGITIMACY_SQL})),
+given AS MATERIALIZED (WITH {CHAIN.strip()} SELECT * FROM account_health_monthly),
+judged_usage AS MATERIALIZED (
+  SELECT u.*, compute_credits_consumed >= 0 AND coalesce(date BETWEEN earliest_start AND latest_end, false) AS good
+  FROM usage_logs u LEFT JOIN ({_BOUNDS}) b ON b.account_id = u.account_id WHERE date BETWEEN {P0} AND {P1}
+),
+repaired_contracts AS MATERIALIZED (
+  SELECT * FROM contracts WHERE account_id IS NULL OR account_id NOT IN (FROM suspects)
+  UNION ALL BY NAME
+  -- One contract a month, as a contract of that month alone.
+  SELECT c.* REPLACE (CAST(m.range AS DATE) AS start_date, last_day(m.range) AS end_date)
+  FROM contracts c JOIN suspects USING (account_id)
+  JOIN range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) m
+    ON c.start_date <= last_day(m.range) AND c.end_date >= m.range AND c.start_date <= c.end_date
+  QUALIFY row_number() OVER (PARTITION BY c.account_id, m.range ORDER BY c.start_date DESC, c.contract_id DESC) = 1
+),
+repaired AS MATERIALIZED (
+  WITH usage_logs AS (SELECT * FROM judged_usage WHERE good), contracts AS (SELECT * FROM repaired_contracts), {CHAIN.strip()}
+  SELECT * FROM account_health_monthly
+),
+removed AS (SELECT account_id, count_if(NOT good) AS n FROM judged_usage GROUP BY account_id)
+SELECT g.account_id, g.month, g.health_score, r.health_score, g.health_status, r.health_status, coalesce(n, 0),
+       g.account_id IN (FROM suspects)
+FROM given g JOIN repaired r USING (account_id, month) LEFT JOIN removed USING (account_id)
+WHERE g.health_score <> r.health_score OR g.health_status <> r.health_status
+"""
+
+DASHBOARD_REFRESH_SQL = q(
+    """
+SELECT view, month_start, count(n), CAST(coalesce(sum(n), 0) AS BIGINT), CAST(coalesce(sum(at_risk), 0) AS BIGINT), CAST(coalesce(sum(churning), 0) AS BIGINT)
+FROM months CROSS JOIN (VALUES ('accounts'), ('reps'), ('portfolio')) v(view) LEFT JOIN view_rows r ON r.shown = view AND month = month_start
+GROUP BY view, month_start
+""",
+    """
+marked AS (SELECT *, (health_score < 50)::INTEGER AS low, (health_status = 'Churning')::INTEGER AS gone FROM account_health_monthly),
+view_rows AS (
+  SELECT 'accounts' AS shown, month, 1 AS n, low AS at_risk, gone AS churning FROM marked
+  UNION ALL SELECT 'reps', month, count(*), sum(low), sum(gone) FROM marked JOIN csm_reps ON csm_id = rep_id GROUP BY month, csm_id
+  UNION ALL SELECT 'portfolio', month, count(*), sum(low), sum(gone) FROM marked GROUP BY month, health_status
+)
+""",
+)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, HealthConfig
 from ..operators import (
-    books, calibration, extensions, monthly_books, profiling, quality, reports, restatement, scoring, trend, weekly,
+    books, calibration, extensions, foresight, gaps, levels, monthly_books, profiling, quality, repairs, reports, restatement, scoring,
+    staging, token_days, trend, weekly,
 )
 from ..session import checkpoint_root, shared_dir
 from ..sources import Sources
@@ -373,6 +374,41 @@ def product_consumption(spark: SparkSession, root: str) -> DataFrame:
     return monthly_books.product_consumption(s["product_credits"], s["entitlements"])
 
 
+def usage_in_contract_gaps(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return gaps.usage_in_contract_gaps(s["usage_logs"], s["contracts"], s["accounts"])
+
+
+def usage_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return levels.usage_change_points(_chain(spark, root).daily)
+
+
+def renewal_predictive_power(spark: SparkSession, root: str) -> DataFrame:
+    """Judged by scores that know no usage after the month they are for."""
+    c = _chain(spark, root, DEFAULT.with_(trend_method="trailing"))
+    return foresight.renewal_predictive_power(c.src["renewals"], c.account_health_monthly)
+
+
+def token_usage_payouts(spark: SparkSession, root: str) -> DataFrame:
+    c = _chain(spark, root)
+    # Both the months and the token days come from the daily usage, which is read once.
+    c.monthly_consumption = staging.monthly_consumption_from_daily(c.daily)
+    base = token_days.with_token_days(c.account_month_base, c.daily)
+    return token_days.token_usage_payouts(base, c.stability_score, c.trend_dimension, c.src["accounts"], c.src["csm_reps"])
+
+
+def dq_score_impact(spark: SparkSession, root: str) -> DataFrame:
+    given, repaired = _chain(spark, root), _chain(spark, root)
+    contracts = given.src["contracts"]
+    # One row per account and month, kept in the shared folder: both scorings start from it.
+    checkpoint_root(spark)
+    months = repairs.usage_as_given_and_repaired(given.src["usage_logs"], given.src["accounts"], contracts).checkpoint()
+    given.monthly_consumption = repairs.view(months, "given")
+    repaired.monthly_consumption = repairs.view(months, "repaired")
+    repaired.contract_months = repairs.repaired_contract_months(contracts)
+    return repairs.score_impact(given.account_health_monthly, repaired.account_health_monthly, months, repairs.suspect_accounts(contracts))
+
+
 def executive_view(spark: SparkSession, root: str) -> DataFrame:
     """Published as the table ``executive_view``; each run replaces the earlier version."""
     c = _chain(spark, root)
@@ -400,6 +436,10 @@ def health_scoring_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return runs.dashboard_refresh(Sources(spark, root), warehouse_folder(spark))
+
+
 # -- incremental ------------------------------------------------------------------
 def usage_log_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the usage table, as one delivery, into a fresh current-usage table."""

@@ -10,13 +10,13 @@ from __future__ import annotations
 import logging
 import os
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, HealthConfig
-from ..operators import quality
+from ..operators import quality, reports, scoring
 from ..operators.scoring import AHM_COLUMNS, REP_COLUMNS
 from ..session import checkpoint_root
 from ..sources import SOURCE_NAMES, Sources, export_csv, export_json, name_table, publish_table, source_row_counts
@@ -159,5 +159,54 @@ def health_scoring_run(
     return ahm
 
 
+#: The dashboard's views, and the columns of each that add up to accounts, accounts at risk and
+#: churning accounts.
+DASHBOARD_VIEWS = {
+    "accounts": ("1", "int(health_score < {at_risk_below})", "int(health_status = 'Churning')"),
+    "reps": ("total_accounts", "accounts_at_risk", "accounts_churning"),
+    "portfolio": ("account_count", "accounts_at_risk", "churning"),
+}
+
+
+def dashboard_view(spark: SparkSession, view: str, month: date) -> DataFrame:
+    """One month of a view, as the last refresh stored it; nothing is scored."""
+    return spark.table(f"dashboard_{view}").where(F.col("month") == F.lit(month)).drop("month")
+
+
+def dashboard_refresh(sources: Sources, publish_root: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Score once and publish the views ``accounts``, ``reps`` and ``portfolio`` for all months.
+
+    They are stored in order of months under ``publish_root``, which should be new for each run, and can be
+    read as ``dashboard_<view>`` once all three are complete; until then the names stand for the
+    earlier refresh. Returns counts for each view and month of the period, taken from the stored
+    tables.
+    """
+    chain = ScoreChain(sources, cfg)
+    accounts = sources["accounts"]
+    spark = accounts.sparkSession
+    path = os.path.join(publish_root, "scores")
+    publish_table(chain.scores_with_arr, "scores", path=path)
+    scores = spark.read.parquet(path)
+    views = {
+        "accounts": reports.account_details(scores, accounts, sources["contracts"], cfg),
+        "reps": scoring.rep_health_monthly(scores, chain.active_contracts, sources["csm_reps"], cfg),
+        "portfolio": reports.status_groups(scores, cfg),
+    }
+    for view, table in views.items():
+        # Files hold few months each, so one month's report skips the others by their statistics.
+        publish_table(table.hint("rebalance", "month").sortWithinPartitions("month"), view, path=os.path.join(publish_root, view))
+    for view in views:
+        name_table(spark, f"dashboard_{view}", os.path.join(publish_root, view))
+
+    counts = None
+    for view, sums in DASHBOARD_VIEWS.items():
+        totals = [F.sum(F.expr(s.format(at_risk_below=cfg.at_risk_below))).alias(n) for s, n in zip(sums, ("accounts", "at_risk", "churning"), strict=True)]
+        found = spark.table(f"dashboard_{view}").groupBy(F.lit(view).alias("view"), "month").agg(F.count("*").alias("row_count"), *totals)
+        counts = found if counts is None else counts.unionByName(found)
+    months = F.sequence(F.lit(cfg.first_month), F.lit(cfg.last_month), F.expr("interval 1 month"))
+    every = spark.range(1).select(F.explode(F.array(*map(F.lit, views))).alias("view"), F.lit(1)).select("view", F.explode(months).alias("month"))
+    return every.join(counts, ["view", "month"], "left").fillna(0)
+
+
 def now_utc() -> datetime:
     return datetime.now(timezone.utc)

@@ -80,6 +80,11 @@ PAIRS = {
     "ticket_backlog": sql.TICKET_BACKLOG_SQL,
     "product_consumption": sql.PRODUCT_CONSUMPTION_SQL,
     "executive_view": sql.EXECUTIVE_VIEW_SQL,
+    "usage_in_contract_gaps": sql.USAGE_IN_CONTRACT_GAPS_SQL,
+    "renewal_predictive_power": sql.RENEWAL_PREDICTIVE_POWER_SQL,
+    "token_usage_payouts": sql.TOKEN_USAGE_PAYOUTS_SQL,
+    "dq_score_impact": sql.DQ_SCORE_IMPACT_SQL,
+    "dashboard_refresh": sql.DASHBOARD_REFRESH_SQL,
 }
 
 

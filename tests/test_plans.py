@@ -14,9 +14,9 @@ from compared import data_dir
 
 # Jobs that write tables or run several actions; their stages are planned by the
 # jobs below, which they are built from.
-RUNS = {"load_sources", "data_quality_run", "health_scoring_run", "usage_log_upsert"}
-# The isolation forest grows and scores its trees in Python by design.
-PYTHON_JOBS = {"isolation_forest_flags", "account_health_forest"}
+RUNS = {"load_sources", "data_quality_run", "health_scoring_run", "usage_log_upsert", "dashboard_refresh"}
+# The isolation forest and the search for change points work in Python by design.
+PYTHON_JOBS = {"isolation_forest_flags", "account_health_forest", "usage_change_points"}
 
 JOB_NAMES = sorted(
     n
