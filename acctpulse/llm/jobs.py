@@ -64,7 +64,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How probable each text is to a model of four fifths of the documents."""
     docs = read(spark, root, "documents")
-    place = F.concat_ws(":", "_metadata.file_path", F.floor(F.col("_metadata.row_index") / restaurants.BLOCK_ROWS))
+    place = restaurants.stored_blocks(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.col("text"))
     docs = docs.select("doc_id", "text", place.alias("place"))
     held_out = F.coalesce(toxicity.held_out(5), F.lit(False))
     return restaurants.text_scores(docs, ~held_out, F.col("place")).select(
