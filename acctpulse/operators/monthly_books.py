@@ -42,8 +42,8 @@ def ticket_backlog(tickets: DataFrame, dates: DataFrame, baseline: float, cfg: H
 def product_consumption(credits: DataFrame, entitlements: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Events and credits per account, month and product, for all that were bought or used.
 
-    Events are counted once by event_id. Purchases and events meet in one aggregation, which
-    also puts events without a product together.
+    Events are counted once by event_id. Their totals are joined with the months of all
+    purchases; an event without a product matches no purchase and keeps a row of its own.
     """
     key = ["account_id", "month", "product_id"]
     events = credits.where(F.col("account_id").isNotNull() & in_period("date", cfg)).dropDuplicates(["event_id"])
@@ -52,10 +52,11 @@ def product_consumption(credits: DataFrame, entitlements: DataFrame, cfg: Health
     )
     bought = entitlements.where("account_id is not null and product_id is not null").select("account_id", "product_id").distinct()
     bought = bought.select("account_id", F.explode(_months(cfg)).alias("month"), "product_id", F.lit(True).alias("entitled"))
-    rows = bought.unionByName(used, allowMissingColumns=True).groupBy(*key).agg(
-        F.coalesce(F.bool_or("entitled"), F.lit(False)).alias("entitled"),
-        F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("events"),
-        F.coalesce(F.sum("credits"), F.lit(0)).cast(AMOUNT).alias("credits"),
+    rows = bought.join(used, key, "full").select(
+        *key,
+        F.coalesce("entitled", F.lit(False)).alias("entitled"),
+        F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+        F.coalesce("credits", F.lit(0)).cast(AMOUNT).alias("credits"),
     )
     total = F.sum("credits").over(Window.partitionBy("account_id", "month"))
     return rows.withColumn("credit_share", safe_ratio("credits", total))

@@ -69,3 +69,7 @@ def test_scores_read_usage_once(spark, name):
 
 def test_account_patterns_read_usage_before_the_joins(spark):
     assert "compute_credits_consumed" not in plan_of(spark, "account_patterns")
+
+
+def test_purchased_months_are_joined_with_usage_not_aggregated_again(spark):
+    assert "Union" not in plan_of(spark, "product_consumption")
