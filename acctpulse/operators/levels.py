@@ -21,6 +21,8 @@ from ..functions import day_index
 TOLERANCE = 1e-9
 #: Most numbers in one table of segment errors (64 MB).
 _AT_ONCE = 8_000_000
+#: Accounts searched together.
+_ACCOUNTS = 256
 
 
 def _segment_errors(series: np.ndarray, shortest: int) -> np.ndarray:
@@ -48,6 +50,58 @@ def best_cuts(series: np.ndarray, shortest: int, penalty: float) -> list[list[in
     equal splits the one with the fewest cuts wins, then the one with the earliest days.
     """
     n = series.shape[1]
+    if n < 2 * shortest:
+        return [[] for _ in series]
+    cuts, tied = _clear_cuts(series, shortest, penalty)
+    some = max(1, _AT_ONCE // (n + 1) ** 2)
+    for low in range(0, len(tied), some):
+        rows = tied[low : low + some]
+        for row, own in zip(rows, _first_of_equal_cuts(series[rows], shortest, penalty), strict=True):
+            cuts[row] = own
+    return cuts
+
+
+def _clear_cuts(series: np.ndarray, shortest: int, penalty: float) -> tuple[list[list[int]], np.ndarray]:
+    """The best cuts of each row, and the rows where other splits are about as good.
+
+    Works backwards through the days: the best split from a day on is its first segment
+    followed by the best split of the rest.
+    """
+    level = series.T - series.mean(axis=1)
+    level /= np.sqrt((level**2).sum(axis=0))
+    n, rows = level.shape
+    start = np.zeros((1, rows))
+    total = np.concatenate([start, level.cumsum(axis=0)])
+    # ahead[j]: squares of the days before j, plus the least cost of cutting at j and going on.
+    ahead = np.full((n + 1, rows), np.inf)
+    ahead[n] = (level**2).sum(axis=0)
+    share = 1 / np.maximum(np.arange(n + 1), 1)[:, None]
+    for day in range(n - shortest, shortest - 1, -1):
+        gain = total[day + shortest :] - total[day]
+        gain *= gain
+        gain *= share[shortest : n - day + 1]
+        ahead[day] = np.subtract(ahead[day + shortest :], gain, out=gain).min(axis=0) + penalty
+    cuts: list[list[int]] = [[] for _ in range(rows)]
+    tied = np.zeros(rows, bool)
+    left, at = np.arange(rows), np.zeros(rows, int)
+    while len(left):
+        length = np.arange(n + 1)[:, None] - at
+        gain = (total[:, left] - total[at, left]) ** 2 / np.maximum(length, 1)
+        ways = np.where(length >= shortest, ahead[:, left] - gain, np.inf)
+        # Two choices may each be off by the tolerance.
+        clear = (ways <= ways.min(axis=0) + 3 * TOLERANCE).sum(axis=0) == 1
+        tied[left[~clear]] = True
+        at = ways.argmin(axis=0)
+        on = clear & (at < n)
+        left, at = left[on], at[on]
+        for row, day in zip(left, at, strict=True):
+            cuts[row].append(int(day))
+    return cuts, np.flatnonzero(tied)
+
+
+def _first_of_equal_cuts(series: np.ndarray, shortest: int, penalty: float) -> list[list[int]]:
+    """The cuts of each row by a search over every number of cuts, which can tell equal splits apart."""
+    n = series.shape[1]
     error = _segment_errors(series, shortest)
     # rest[k][:, i]: least error of the days from i on, split by k cuts.
     rest = [error[:, :, n]]
@@ -84,12 +138,11 @@ def usage_change_points(
     first = np.datetime64(cfg.period_start)
     cents = (F.col("credits") * 100).cast("double")
     series = daily.groupBy("account_id").agg(F.collect_list(F.struct(day_index("date", cfg).alias("day"), cents.alias("cents"))).alias("days"))
-    some = max(1, _AT_ONCE // (n + 1) ** 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, len(batch), some):
-                part = batch.slice(low, some)
+            for low in range(0, len(batch), _ACCOUNTS):
+                part = batch.slice(low, _ACCOUNTS)
                 days = part.column("days").flatten()
                 values = np.zeros((len(part), n))
                 owner = np.repeat(np.arange(len(part)), part.column("days").value_lengths().to_numpy())

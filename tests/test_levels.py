@@ -66,3 +66,10 @@ def test_periods_too_short_to_split_and_empty_tables(spark):
     daily = staging.daily_usage(usage(spark, [("a", "A", "2025-01-03", 5)]), accounts(spark, "A"), cfg)
     assert levels.usage_change_points(daily, cfg).count() == 0
     assert levels.usage_change_points(daily.where("false")).count() == 0
+
+
+def test_a_clear_split_needs_no_search_over_every_number_of_cuts(monkeypatch):
+    draw = np.random.default_rng(3)
+    series = np.repeat([[5.0, 60.0, 20.0]], 300, axis=0).repeat([100, 90, 175], axis=1) + draw.random((300, 365))
+    monkeypatch.setattr(levels, "_first_of_equal_cuts", None)
+    assert levels.best_cuts(series, 28, 0.05) == [[100, 190]] * 300
