@@ -11,6 +11,9 @@ adaptive skew-join split handles the hot key.
 
 from __future__ import annotations
 
+from calendar import monthrange
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,6 +158,57 @@ def daily_usage(usage: DataFrame, accounts: DataFrame | None, cfg: HealthConfig
     return daily if accounts is None else _of_known_accounts(daily, accounts)
 
 
+def span_starts(cfg: HealthConfig = DEFAULT) -> list[date]:
+    """First days of the spans that the months and the trailing windows cut the period into.
+
+    A span lies within one month, and each trailing window holds all of it or nothing.
+    """
+    ends = [date(y, m, monthrange(y, m)[1]) for y, m in _months_of(cfg)]
+    starts = {cfg.period_start, *(end.replace(day=1) for end in ends)}
+    starts |= {end - timedelta(days=cfg.trailing_days - 1) for end in ends}
+    return sorted(s for s in starts if cfg.period_start <= s <= cfg.period_end)
+
+
+def _months_of(cfg: HealthConfig) -> list[tuple[int, int]]:
+    first, last = (d.year * 12 + d.month - 1 for d in (cfg.period_start, cfg.period_end))
+    return [(m // 12, m % 12 + 1) for m in range(first, last + 1)]
+
+
+def span_usage(usage: DataFrame, accounts: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """In-period usage of known accounts, one row per account and span of :func:`span_starts`.
+
+    ``credits`` is the exact sum, ``day_mask`` has a bit for each day with usage, and ``sxy``
+    sums the credits times their day in the period. Days sum up to a span within each task, so
+    an account costs some twenty rows instead of one for every day.
+    """
+    # The latest start up to the day; greatest skips the later ones, which are NULL.
+    starts = [F.when(F.col("date") >= F.lit(s), F.lit(s)) for s in span_starts(cfg)]
+    y = F.col("compute_credits_consumed")
+    spans = (
+        usage.where(F.col("account_id").isNotNull() & in_period("date", cfg))
+        .groupBy("account_id", (F.greatest(*starts) if len(starts) > 1 else starts[0]).alias("span_start"))
+        .agg(
+            F.sum(y).cast(AMOUNT).alias("credits"),
+            F.bit_or(day_bit("date")).alias("day_mask"),
+            F.sum(y * day_index("date", cfg).cast("decimal(5,0)")).cast("decimal(30,2)").alias("sxy"),
+        )
+        # Always true. It keeps every figure in each branch of a query that reads only some of
+        # them, as do the not-NULL start and month that Spark infers on some branches, so that
+        # it sees one and the same aggregation and runs it once.
+        .where((F.col("day_mask") != 0) & (F.col("sxy").isNotNull() | (F.col("day_mask") > 0)))
+        .where(F.col("span_start").isNotNull() & month_start("span_start").isNotNull())
+    )
+    return _of_known_accounts(spans, accounts)
+
+
+def monthly_consumption_from_spans(spans: DataFrame) -> DataFrame:
+    """The same table as :func:`monthly_consumption`, from ``span_usage``."""
+    return spans.groupBy("account_id", month_start("span_start").alias("month_start")).agg(
+        F.sum("credits").cast(AMOUNT).alias("actual_credits_consumed"),
+        F.sum(F.bit_count("day_mask")).cast("long").alias("active_days"),
+    )
+
+
 def monthly_consumption_from_daily(daily: DataFrame) -> DataFrame:
     """The same table as :func:`monthly_consumption`, for queries that need days as well."""
     return daily.groupBy("account_id", month_start("date").alias("month_start")).agg(

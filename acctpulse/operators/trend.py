@@ -7,6 +7,9 @@ no per-account model fit and no collection of an account's rows into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -158,36 +161,38 @@ def anomaly_features(months: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFram
     )
 
 
-def trailing_trend(daily: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+def trailing_trend(spans: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Point-in-time trend at each month end over the trailing ``trailing_days`` days.
 
-    Input is ``daily_usage`` of the period. Each usage day is copied to the month ends whose window contains it (at most
-    ceil(days / 28) + 1 of them), then the regression sums are aggregated per
-    account-month. Points are days with at least one row, y the day's total.
+    Input is ``span_usage``, whose spans lie wholly inside or outside each window. A span is
+    copied to the month ends whose window contains it, then the regression sums are added up
+    per account-month. Points are days with at least one row, y the day's total.
     """
-    span = cfg.trailing_days - 1
-    lo = F.greatest(F.trunc("date", "month"), F.lit(cfg.first_month))
-    hi = F.least(F.trunc(F.date_add("date", span), "month"), F.lit(cfg.last_month))
-    x = day_index("date", cfg).cast("long")
-    y = F.col("credits").cast(EXACT)
-    exploded = (
-        daily.select("account_id", "date", "credits", lo.alias("_lo"), hi.alias("_hi"))
-        .select(
-            "account_id",
-            "date",
-            "credits",
-            # Days in the period always have a month; the outer form adds no filter of its own
-            # to the usage scan, which other branches then share.
-            F.explode_outer(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("month_start"),
-        )
-        .where(F.last_day("month_start") <= F.date_add("date", span))
+    back = cfg.trailing_days - 1
+    lo = F.greatest(F.trunc("span_start", "month"), F.lit(cfg.first_month))
+    hi = F.least(F.trunc(F.date_add("span_start", back), "month"), F.lit(cfg.last_month))
+    # Day d of the month, from 0, is day zero + d of the period.
+    zero = day_index(F.trunc("span_start", "month"), cfg).cast("long")
+    used = [F.getbit("day_mask", F.lit(d)).cast("long") for d in range(31)]
+    total = lambda power: reduce(add, (bit * d**power for d, bit in enumerate(used)))
+    summed = spans.select(
+        "account_id", "span_start", "credits", "sxy", F.bit_count("day_mask").cast("long").alias("n"),
+        zero.alias("zero"), total(1).alias("d"), total(2).alias("dd"), lo.alias("_lo"), hi.alias("_hi"),
     )
+    exploded = summed.select(
+        "account_id", "span_start", "credits", "sxy", "n",
+        (F.col("zero") * F.col("n") + F.col("d")).alias("sx"),
+        (F.col("zero") * F.col("zero") * F.col("n") + 2 * F.col("zero") * F.col("d") + F.col("dd")).alias("sxx"),
+        # Days in the period always have a month; the outer form adds no filter of its own
+        # to the usage scan, which other branches then share.
+        F.explode_outer(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("month_start"),
+    ).where(F.last_day("month_start") <= F.date_add("span_start", back))
     sums = exploded.groupBy("account_id", "month_start").agg(
-        F.count(F.lit(1)).cast("long").alias("n_days"),
-        F.sum(x).alias("_sx"),
-        F.sum(x * x).alias("_sxx"),
-        F.sum(y).cast(EXACT).alias("_sy"),
-        F.sum(y * x.cast("decimal(10,0)")).cast(EXACT).alias("_sxy"),
+        F.sum("n").alias("n_days"),
+        F.sum("sx").alias("_sx"),
+        F.sum("sxx").alias("_sxx"),
+        F.sum("credits").cast(EXACT).alias("_sy"),
+        F.sum("sxy").cast(EXACT).alias("_sxy"),
     )
     return score_of_sums(sums, cfg)
 

@@ -49,6 +49,11 @@ class ScoreChain:
         """Known-account, in-period usage per account-day."""
         return staging.daily_usage(self.src["usage_logs"], self.src["accounts"], self.cfg)
 
+    @cached_property
+    def spans(self) -> DataFrame:
+        """Known-account, in-period usage per account and span between window starts."""
+        return staging.span_usage(self.src["usage_logs"], self.src["accounts"], self.cfg)
+
     @cached_property
     def row_sums(self) -> DataFrame:
         """Known-account, in-period usage per account-month, with the sums over its rows."""
@@ -59,7 +64,7 @@ class ScoreChain:
         """Taken from whatever usage table the configured methods need anyway, so that a
         query scans usage once."""
         if self.cfg.trend_method == "trailing":
-            return staging.monthly_consumption_from_daily(self.daily)
+            return staging.monthly_consumption_from_spans(self.spans)
         if self.cfg.trend_method == "daily" or self.cfg.anomaly_method == "forest":
             return staging.monthly_consumption_from_months(self.row_sums)
         return staging.monthly_consumption(self.src["usage_logs"], self.src["accounts"], self.cfg)
@@ -91,7 +96,7 @@ class ScoreChain:
 
     @cached_property
     def trailing_trend(self) -> DataFrame:
-        return trend.trailing_trend(self.daily, self.cfg)
+        return trend.trailing_trend(self.spans, self.cfg)
 
     @cached_property
     def anomaly_features(self) -> DataFrame:

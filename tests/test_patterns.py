@@ -5,12 +5,14 @@ Every expected value is worked out by hand from the rule it tests.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 import frames as fr
+from acctpulse.config import HealthConfig
 from acctpulse.operators import extensions, profiling, staging, trend
 
 
@@ -120,3 +122,23 @@ def test_renewal_precision_looks_at_the_score_ninety_days_before(spark):
     assert tuple(row) == (2, 1, 0.5, False)
     (none,) = extensions.renewal_precision(renewals.limit(0), scored).collect()
     assert tuple(none) == (0, 0, None, None)
+
+
+@pytest.mark.parametrize("days", [10, 45, 120, 400])
+def test_trailing_trend_adds_up_spans_of_days(spark, days):
+    cfg = HealthConfig(trailing_days=days)
+    first = date(2025, 1, 1)
+    used = [i for i in range(365) if i % 7 not in (2, 5)]
+    credits = {i: i * i % 101 - 3 for i in used}
+    rows = [(f"{i}{part}", "A", (first + timedelta(i)).isoformat(), value) for i in used for part, value in (("a", credits[i] - 1), ("b", 1))]
+    spans = staging.span_usage(fr.usage(spark, rows), fr.accounts(spark, "A"), cfg)
+    assert spans.count() < 30
+    got = {r.month_start.month: r for r in trend.trailing_trend(spans, cfg).collect()}
+    assert len(got) == 12
+    for month, r in got.items():
+        end = (date(2025 + month // 12, month % 12 + 1, 1) - first).days
+        x = [i for i in used if end - days <= i < end]
+        y = [credits[i] for i in x]
+        assert r.n_days == len(x)
+        assert r.avg_daily == pytest.approx(sum(y) / len(y))
+        assert r.slope_per_day == pytest.approx(np.polyfit(x, y, 1)[0])
