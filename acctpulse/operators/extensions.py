@@ -129,25 +129,26 @@ def inherited_book_delta(handovers: DataFrame, rep_health: DataFrame, days: int
 def reconcile_usage(
     health: DataFrame, usage: DataFrame, cfg: HealthConfig = DEFAULT, tolerance: float = 0.02
 ) -> DataFrame:
-    """Snapshot credits against logged credits on the snapshot dates, per account-month."""
-    snaps = health.where(F.col("account_id").isNotNull() & in_period("date", cfg))
-    snap_sum = snaps.groupBy("account_id", month_start("date").alias("month_start")).agg(
-        F.sum("compute_credits_consumed").cast(AMOUNT).alias("snapshot_credits")
-    )
-    dates = snaps.select("account_id", "date").distinct()
-    day = usage.where(F.col("account_id").isNotNull() & in_period("date", cfg)).groupBy("account_id", "date").agg(
-        F.sum("compute_credits_consumed").alias("_day")
+    """Snapshot credits against logged credits on the snapshot dates, per account-month.
+
+    Snapshots and usage meet in one aggregation by account and day, which then keeps the days
+    with a snapshot.
+    """
+    none = F.lit(None).cast(AMOUNT)
+    credits = F.col("compute_credits_consumed").cast(AMOUNT)
+    kept = F.col("account_id").isNotNull() & in_period("date", cfg)
+    snaps = health.where(kept).select("account_id", "date", credits.alias("_snap"), none.alias("_log"), F.lit(1).alias("_seen"))
+    logs = usage.where(kept).select("account_id", "date", none.alias("_snap"), credits.alias("_log"), F.lit(0).alias("_seen"))
+    days = snaps.unionByName(logs).groupBy("account_id", "date").agg(
+        F.sum("_snap").alias("_snap"), F.sum("_log").alias("_log"), F.max("_seen").alias("_seen")
     )
-    logged = (
-        dates.join(day, ["account_id", "date"], "left")
-        .groupBy("account_id", month_start("date").alias("month_start"))
-        .agg(F.coalesce(F.sum("_day"), F.lit(0)).cast(AMOUNT).alias("logged_credits"))
+    months = days.where("_seen = 1").groupBy("account_id", month_start("date").alias("month_start")).agg(
+        F.sum("_snap").cast(AMOUNT).alias("snapshot_credits"),
+        F.coalesce(F.sum("_log"), F.lit(0)).cast(AMOUNT).alias("logged_credits"),
     )
     diff = safe_ratio(F.abs(F.col("snapshot_credits") - F.col("logged_credits")), "logged_credits")
     return (
-        snap_sum.join(logged, ["account_id", "month_start"], "left")
-        .withColumn("logged_credits", F.coalesce("logged_credits", F.lit(0).cast(AMOUNT)))
-        .withColumn("diff_ratio", diff)
+        months.withColumn("diff_ratio", diff)
         .withColumn(
             "passed",
             F.coalesce(F.col("diff_ratio") < F.lit(tolerance), F.lit(False))

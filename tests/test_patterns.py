@@ -124,6 +124,14 @@ def test_renewal_precision_looks_at_the_score_ninety_days_before(spark):
     assert tuple(none) == (0, 0, None, None)
 
 
+def test_reconciliation_aggregates_days_once_without_joins(spark):
+    health = fr.health(spark, [("Green", "A", "2025-01-01", 5), ("Green", "A", "2025-01-01", 6), ("Red", "A", "2025-02-01", 1)])
+    usage = fr.usage(spark, [("1", "A", "2025-01-01", 11), ("2", "A", "2025-02-02", 4)])
+    got = extensions.reconcile_usage(health, usage)
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.month_start.month, r.snapshot_credits, r.logged_credits) for r in got.collect()) == [(1, 11, 11), (2, 1, 0)]
+
+
 @pytest.mark.parametrize("days", [10, 45, 120, 400])
 def test_trailing_trend_adds_up_spans_of_days(spark, days):
     cfg = HealthConfig(trailing_days=days)
