@@ -2,14 +2,19 @@
 
 Each context has a restaurant whose customers are the words met in it, and whose tables
 are customers of the restaurant that all contexts share; that one draws on an even chance
-for every known word and one for all unknown ones. The context of a word is the class of
-the last common word before it. These classes are found from how common words follow each
-other, by moving words between classes while the classes tell more about their successor.
+for every known word and one for all unknown ones. These contexts are classes of the last
+common word before a word. The classes are found from how common words follow each other,
+by moving words between classes while the classes tell more about their successor.
+
+Below them, every word is a context of its own for the word right after it, however rare it
+is. Such a restaurant has discount 0, so it needs only exact counts of word pairs; it draws
+on the class's restaurant with a strength that grows with its customers.
 
 Given the totals of all restaurants, the seatings of different words are independent. A
 Gibbs sweep therefore seats every word anew in one pass over the table of word counts,
 and only the totals pass through the Spark driver. The probabilities of the last sweeps
-are averaged. Texts are scored in blocks: a block asks for its distinct words once.
+are averaged. Texts are scored in blocks: a block asks for its distinct words and pairs once.
+Pairs are counted in ranges of their hashes, which hold equal shares of them.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +36,13 @@ CLASSES = 8
 SWEEPS = 4
 KEPT_SWEEPS = 2
 STRENGTH = 1.0
+#: The strength of a word's own restaurant with n customers is the first times n to the second.
+WORD_STRENGTH = 10.0, 0.7
 BLOCK_ROWS = 8_192
+#: Bytes of text for each range of word pairs.
+RANGE_BYTES = 16 << 20
+#: Word pairs are told apart by so many bits of their hash.
+PAIR_BITS = 56
 #: Word counts that a task gathers before it passes them on.
 WAITING_WORDS = 1 << 20
 #: The hash of the end of a text, counted as a word.
@@ -62,6 +74,81 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield part.first, np.insert(part.hashes, part.bounds[1:], END), part.bounds + np.arange(len(part.bounds))
 
 
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """The hash of each word with the one before it; a text begins after an end."""
+    before = np.concatenate([[END], hashes[:-1]])
+    return mix(before * np.uint64(3) + hashes) >> np.uint64(64 - PAIR_BITS)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers with all first bytes together, then all second ones, and so on up to the
+    last byte that any of them needs."""
+    planes = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8)
+    width = (int(numbers.max()).bit_length() + 7) // 8 if len(numbers) else 0
+    return bytes([width]) + planes[:, :width].T.tobytes()
+
+
+def unpack(data: bytes, length: int) -> np.ndarray:
+    planes = np.zeros((length, 8), np.uint8)
+    planes[:, : data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], length).T
+    return planes.view("<u8").reshape(-1)
+
+
+def pair_counts(docs: DataFrame, ranges: int) -> DataFrame:
+    """How often each pair of neighbouring words occurs in the trained texts.
+
+    Gives block, range, size and counts: the packed counts of the block's distinct pairs in
+    this range of hashes, by ascending hash.
+    """
+    edges = np.array([(i << PAIR_BITS) // ranges for i in range(ranges + 1)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, used = batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+            for name in np.unique(blocks):
+                rows = np.flatnonzero(blocks == name)
+                own, keys = used[rows].astype(np.uint64), []
+                for first, hashes, bounds in _tokens(batch.column(0).take(pa.array(rows))):
+                    # The lowest bit tells whether the pair is learnt from.
+                    keys.append(_pairs(hashes) << np.uint64(1) | np.repeat(own[first : first + len(bounds) - 1], np.diff(bounds)))
+                keys = np.concatenate(keys)
+                keys.sort()
+                pairs = keys >> np.uint64(1)
+                new = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+                uses, pairs = np.add.reduceat(keys & np.uint64(1), new), pairs[new]
+                at = np.searchsorted(pairs, edges)
+                some = np.flatnonzero(np.diff(at))
+                steps = [pack(np.diff(pairs[at[i] : at[i + 1]], prepend=edges[i])) for i in some]
+                columns = [np.full(len(some), name), some, np.diff(at)[some], steps, [pack(uses[at[i] : at[i + 1]]) for i in some]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "range", "size", "steps", "uses"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        start = edges[asked["range"][0].as_py()]
+        sizes, blocks = asked["size"].to_pylist(), asked["block"].to_numpy()
+        pairs = [start + np.cumsum(unpack(d.as_py(), n), dtype=np.uint64) for d, n in zip(asked["steps"], sizes, strict=True)]
+        uses = np.concatenate([unpack(d.as_py(), n) for d, n in zip(asked["uses"], sizes, strict=True)])
+        every, at = np.unique(np.concatenate(pairs), return_inverse=True)
+        total = np.bincount(at, uses, len(every)).astype(np.uint64)
+        ends, found = np.cumsum([0, *sizes]), []
+        for name in np.unique(blocks):
+            # A block that lies in several batches asks several times.
+            parts = [at[ends[i] : ends[i + 1]] for i in np.flatnonzero(blocks == name)]
+            own = total[parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts))]
+            found.append((name, asked["range"][0].as_py(), len(own), pack(own)))
+        return pa.table(dict(zip(("block", "range", "size", "counts"), map(pa.array, zip(*found, strict=True)), strict=True)))
+
+    asked = docs.select("text", "block", "trained").mapInArrow(ask, "block long, range long, size long, steps binary, uses binary")
+    return asked.groupBy("range").applyInArrow(answer, "block long, range long, size long, counts binary")
+
+
+def after_word(pairs: np.ndarray, customers: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Probabilities after a word that has so many customers, of which ``pairs`` chose the
+    word in question; ``chances`` are the probabilities in the class's restaurant."""
+    factor, power = WORD_STRENGTH
+    strength = factor * np.maximum(customers, 1.0) ** power
+    return (pairs + strength * chances) / (customers + strength)
+
+
 def find_classes(follows: np.ndarray, classes: int) -> np.ndarray:
     """Classes of words from how often one follows another: words move to the class that
     raises the mutual information of neighbouring classes, until none does."""
@@ -265,25 +352,37 @@ def text_scores(docs: DataFrame, training: Column, block: Column | None = None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts.sum(axis=1).astype(np.int64)), lists], ["word", "total", "chances"])
 
     known = words.mapInArrow(answer, "word long, total long, chances array<float>")
-    answers = asked.select("block", "word", "place").distinct().join(known, "word")
+    # A block in several batches may ask twice for a word; it gets the same answer.
+    answers = asked.select("block", "word", "place").join(known, "word")
     answers = answers.select("block", "word", "place", "total", F.get("chances", "place").alias("chance"))
     tokens, number = int(model.customers.sum()), model.words
     result = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
-    def score(texts: pa.Table, table: pa.Table) -> pa.Table:
+    def score(rows: pa.Table, table: pa.Table) -> pa.Table:
+        texts, counts = rows.filter(pc.is_null(rows["range"])), rows.filter(pc.is_valid(rows["range"])).sort_by("range")
         # The context becomes part of the key, so one search finds both.
         key = lambda words, place: mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         keys = key(table["word"].to_numpy().view(np.uint64), table["place"].to_numpy())
         order = np.argsort(keys)
         keys, total, chance = keys[order], table["total"].to_numpy()[order], table["chance"].to_numpy()[order].astype(float)
         base = np.log10((total + 0.5) / (tokens + 0.5 * (number + 1)))
+        slices = list(_tokens(texts["text"].combine_chunks())) if len(texts) else []
+        pairs = np.unique(np.concatenate([np.unique(_pairs(hashes)) for _, hashes, _ in slices])) if slices else np.zeros(0)
+        met = [unpack(d.as_py(), n) for d, n in zip(counts["counts"], counts["size"].to_pylist(), strict=True)]
+        met = np.concatenate(met).astype(np.uint32) if met else np.zeros(0)
         parts = []
-        for _, hashes, bounds in _tokens(texts["text"].combine_chunks()) if len(texts) else ():
+        for _, hashes, bounds in slices:
             at = np.searchsorted(keys, key(hashes, context(hashes, bounds)))
-            parts.append([np.diff(bounds), *(np.add.reduceat(v[at], bounds[:-1]) for v in ((total > 0).astype(np.int64), base, chance))])
+            before = np.concatenate([[0], total[at[:-1]]])
+            before[bounds[:-1]] = total[at[bounds[1:] - 1]]  # as many texts begin as end
+            own, place = np.unique(_pairs(hashes), return_inverse=True)
+            full = np.log10(after_word(met[np.searchsorted(pairs, own)][place], before, 10.0 ** chance[at]))
+            parts.append([np.diff(bounds), *(np.add.reduceat(v, bounds[:-1]) for v in ((total[at] > 0).astype(np.int64), base[at], full))])
         n, some, plain, full = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0) for i in range(4))
         columns = [texts["doc_id"], texts["trained"], n.astype(np.int64), some.astype(np.int64), np.full(len(n), tokens), plain, full]
         return pa.table(dict(zip((f.split()[0] for f in result.split(", ")), columns, strict=True)))
 
-    texts = docs.select("block", "doc_id", "text", "trained")
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, result)
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    counts = pair_counts(docs, 1 + size // RANGE_BYTES)
+    rows = docs.select("block", "doc_id", "text", "trained").unionByName(counts, allowMissingColumns=True)
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, result)

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +50,34 @@ def test_common_words_do_not_depend_on_partitions(spark, monkeypatch):
     assert found[0] == found[1] == found[2]
     common = restaurants.contexts(spark.createDataFrame([("w7 a b c d",)], "text string"))
     assert found[0] == common.words.tolist()
+
+
+def test_every_word_is_a_context(spark):
+    # Made-up words, all equally rare: each "k" is always followed by its own "v".
+    draw = random.Random(7)
+    texts = [(i, " ".join(f"k{n} v{n}" for n in draw.choices(range(600), k=20))) for i in range(1_500)]
+    got = restaurants.text_scores(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 5 != 1)
+    score, base = got.where("not trained").agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.75 * base
+
+
+def test_pairs_of_words_are_counted_exactly(spark):
+    rows = [(t, i % 2, i % 3 != 0) for i, t in enumerate([None, "", "a", "a b a b", *sentences(80)])]
+    pairs = {i: Counter() for i in (0, 1)}
+    for text, block, trained in rows:
+        words = [None, *(text or "").split(), None]
+        for pair in zip(words, words[1:]):
+            pairs[block][pair] += trained
+    total = pairs[0] + pairs[1]
+    docs = spark.createDataFrame(rows, "text string, block long, trained boolean").repartition(4)
+    got = restaurants.pair_counts(docs, 3).collect()
+    assert len(got) == 6
+    for block, own in pairs.items():
+        counts = np.concatenate([restaurants.unpack(bytes(r.counts), r.size) for r in got if r.block == block])
+        assert sorted(counts.tolist()) == sorted(total[pair] for pair in own)
+
+
+def test_probabilities_after_a_word_add_up_to_one():
+    pairs, chances = np.array([5.0, 1, 0, 0]), np.array([0.1, 0.2, 0.3, 0.4])
+    assert restaurants.after_word(pairs, np.full(4, 6.0), chances).sum() == pytest.approx(1)
+    assert restaurants.after_word(np.zeros(4), np.zeros(4), chances) == pytest.approx(chances)
